@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.columns import as_column
 
@@ -18,7 +19,7 @@ from salescope.functions.columns import as_column
 WHITE_SPACE_RUN = r"[\s\u00a0]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC form of each name; NULL stays NULL."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
