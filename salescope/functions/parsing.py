@@ -19,10 +19,6 @@ DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Date formats tried in order: ISO first, then day-first.
-DATE_FORMATS = (("yyyy-MM-dd", ISO_DATE_PATTERN), ("dd/MM/yyyy", DAY_FIRST_DATE_PATTERN))
-
-
 def missing_to_null(c) -> Column:
     """An empty text field stands for a missing value: turn ``''`` into NULL."""
     c = as_column(c)
@@ -35,12 +31,18 @@ def is_missing(c) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def parse_date(c, formats=DATE_FORMATS) -> Column:
+def parse_date(c) -> Column:
     """Parse ``yyyy-MM-dd``, else ``dd/MM/yyyy``; anything else (padding, a time of day,
-    single-digit parts, an impossible day) gives NULL."""
+    single-digit parts, an impossible day such as ``31/04/2023``) gives NULL.
+
+    Once the exact shape is checked, a day-first value is reordered to ISO and both go
+    through the date cast, which rejects impossible days and is several times cheaper
+    than a pattern-based parser."""
     c = as_column(c)
-    parsed = [F.when(c.rlike(shape), F.try_to_date(c, fmt)) for fmt, shape in formats]
-    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
+    iso = F.when(c.rlike(ISO_DATE_PATTERN), _try_cast(c, "date"))
+    reordered = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2))
+    day_first = F.when(c.rlike(DAY_FIRST_DATE_PATTERN), _try_cast(reordered, "date"))
+    return F.coalesce(iso, day_first)
 
 
 def parse_int32(c) -> Column:

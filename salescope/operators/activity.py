@@ -55,7 +55,17 @@ def selling_days(
     whose first key is NULL (sales of unknown distributors) reports 0 selling days, which
     is how the name-based report has always shown them.
     """
-    daily = _daily_decimal_totals(sales, keys).select(
+    return selling_days_from_daily(_daily_decimal_totals(sales, keys), keys, count_unmatched)
+
+
+def selling_days_from_daily(
+    daily_totals: DataFrame,
+    keys: list[str] = ["distributor_name"],
+    count_unmatched: bool = False,
+) -> DataFrame:
+    """The selling-days report from exact daily net totals (``net_quantity`` and
+    ``net_amount`` per keys and sale_date), as kept by incremental and streaming jobs."""
+    daily = daily_totals.select(
         *keys,
         month_start("sale_date").alias("month"),
         _sells(F.col("net_quantity"), F.col("net_amount")).alias("sells"),

@@ -21,8 +21,19 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One stored input table."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """One stored input table, spread over the cluster if its scan is too coarse."""
+    return spread_coarse_input(spark.read.parquet(table_path(source_dir, name)))
+
+
+def spread_coarse_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields fewer splits
+    than there are cores (a small file holding one Parquet row group is read by a single
+    task). Inputs with enough splits are left alone, so a large table is never shuffled
+    here; parsing and the partial aggregates then run on every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_sale_feed(spark: SparkSession, source_dir: str) -> DataFrame:
