@@ -25,7 +25,8 @@ def write_single_csv(
     """Replace the folder with one CSV part file: header, every field quoted, UTF-8.
 
     ``repartition(1)`` keeps the stages before it parallel; only the final write of the
-    (small) report runs in one task. A NULL is written as an empty quoted field.
+    (small) report runs in one task. A NULL is written as an empty quoted field. Values
+    are written exactly: the writer's default trimming of outer white space is off.
     """
     (
         df.repartition(1)
@@ -36,6 +37,8 @@ def write_single_csv(
         .option("escape", escape)
         .option("quoteAll", quote_all)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
