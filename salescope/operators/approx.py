@@ -1,8 +1,10 @@
 """Approximate aggregates for dashboards over very large sales tables.
 
-Both run as ordinary grouped aggregates with mergeable sketches (HyperLogLog++ for
+Both run as ordinary grouped aggregates with mergeable sketches (an HLL sketch for
 distinct counts, a quantile summary for percentiles), so each task combines its own rows
-before the shuffle and no group is ever gathered whole.
+before the shuffle and no group is ever gathered whole. The HLL sketch keeps exact hash
+coupons while a group is small, so small groups are counted exactly and only large ones
+carry the sketch's relative error.
 """
 
 from __future__ import annotations
@@ -12,16 +14,17 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_label, month_start
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch's register count: 2**14 registers, about 0.8% relative error.
+HLL_LG_K = 14
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_active_customers(named_sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_active_customers(named_sales: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct customers per (distributor name, month)."""
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
     return named_sales.groupBy("distributor_name", month_start("sale_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers")
+        F.round(F.hll_sketch_estimate(sketch)).cast("long").alias("approx_customers")
     ).select("distributor_name", month_label("month").alias("year_month"), "approx_customers")
 
 
