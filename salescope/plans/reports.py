@@ -18,6 +18,7 @@ from salescope.operators.cleaning import clean_sales, dedupe_kept_rows, kept_sal
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables, named_clean_sales, split_lines
 from salescope.sources.feeds import read_feed_lines, read_sale_feed
+from salescope.workspace import shared_dir
 
 # ---------------------------------------------------------------- ingest and profile
 
@@ -157,8 +158,16 @@ def new_customer_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_customers(spark: SparkSession, source_dir: str, months: list[str] | None = None) -> DataFrame:
-    """The new-customer matrix: one 0/1 column per month in which somebody was new."""
-    return customers.new_customers_matrix(new_customer_months(spark, source_dir), months)
+    """The new-customer matrix: one 0/1 column per month in which somebody was new.
+
+    Without ``months`` the columns are found from the data first; the long form is then
+    checkpointed to the shared folder so that finding them and pivoting read one stored
+    result instead of cleaning the sales twice."""
+    long_form = new_customer_months(spark, source_dir)
+    if months is None:
+        shared_dir(spark)
+        long_form = long_form.checkpoint(eager=True)
+    return customers.new_customers_matrix(long_form, months)
 
 
 def new_customer_months_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
