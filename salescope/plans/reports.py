@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, source_dir)`` (plus its own parameters), reads the delivered
 tables from ``source_dir``, cleans them with the ingest rules and returns a lazy
-DataFrame; nothing is collected. The result columns are part of each job's contract.
+DataFrame; nothing is collected. The result columns are part of each job's interface.
 """
 
 from __future__ import annotations
