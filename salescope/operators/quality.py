@@ -95,14 +95,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_sales(feed: DataFrame) -> DataFrame:
     """Clean tuples that came from two or more delivered rows, with the number of copies
-    and of distinct deliveries among them."""
+    and of distinct deliveries among them.
+
+    Two plain aggregates instead of a distinct count: rows per (tuple, delivery) first,
+    then per tuple, each combining partially on every task before its shuffle."""
     kept = kept_sales_rows(feed)
+    per_delivery = kept.groupBy(*SALES_FIELDS, "file_name", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    delivered = F.col("file_name").isNotNull() & F.col("received_at").isNotNull()
     return (
-        kept.groupBy(*SALES_FIELDS)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("file_name", "received_at").alias("deliveries"),
-        )
+        per_delivery.groupBy(*SALES_FIELDS)
+        .agg(F.sum("n").alias("copies"), F.count_if(delivered).alias("deliveries"))
         .where(F.col("copies") > 1)
     )
 
