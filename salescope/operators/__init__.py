@@ -4,7 +4,18 @@ Each takes DataFrames (and column names or options) and returns a lazy DataFrame
 chain with ``DataFrame.transform`` and run on any table with the expected columns.
 """
 
-from salescope.operators import activity, approx, cleaning, customers, enrich, forecast, profiling, quality, rankings
+from salescope.operators import (
+    activity,
+    approx,
+    cleaning,
+    customers,
+    enrich,
+    forecast,
+    periods,
+    profiling,
+    quality,
+    rankings,
+)
 
 __all__ = [
     "activity",
@@ -13,6 +24,7 @@ __all__ = [
     "customers",
     "enrich",
     "forecast",
+    "periods",
     "profiling",
     "quality",
     "rankings",

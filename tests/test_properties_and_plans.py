@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.operators import rankings
 from salescope.plans import reports
@@ -143,3 +144,23 @@ def test_top_n_keeps_only_n_rows_per_task_before_the_shuffle(spark, folder):
 def test_scan_reads_only_needed_columns(spark, folder):
     plan = _plan(reports.top_sellers_annual(spark, folder))
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_period_operators_agree_with_the_report(spark, folder):
+    from salescope.operators import activity, periods
+
+    named = named_clean_sales(spark, folder)
+    spine = periods.month_spine(named, ["distributor_name"])
+    active = activity.active_days(named).withColumn("year_month", F.date_format("sale_date", "yyyy|MM"))
+    counts = active.groupBy("distributor_name", "year_month").agg(F.count(F.lit(1)).alias("selling_days"))
+    composed = periods.attach_counts(spine, counts, ["distributor_name", "year_month"], "selling_days", null_safe=True)
+    expected = {(r.distributor_name, r.year_month, r.total_days, r.selling_days) for r in reports.selling_days_true_count(spark, folder).collect()}
+    got = {(r.distributor_name, r.year_month, r.total_days, r.selling_days) for r in composed.collect()}
+    assert got == expected
+    firsts = periods.first_month_rows(named, ["distributor_id", "customer_id"]).select(
+        "distributor_name", "customer_id", F.date_format("sale_date", "yyyy|MM").alias("year_month")
+    ).distinct()
+    assert {tuple(r) for r in firsts.collect()} == {tuple(r) for r in reports.new_customer_months(spark, folder).collect()}
+    parts = periods.calendar_parts(named).select("year", "quarter", "month", "day").first()
+    assert 1 <= parts.quarter <= 4 and 1 <= parts.day <= 31
+    assert periods.distinct_periods(named).count() == reports.months_covered(spark, folder).count()
