@@ -1,0 +1,19 @@
+"""Intermediate tables of a job, kept where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from salescope.workspace import new_run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the session's shared folder and read it back.
+
+    Later steps then start from files that survive lost executors, and Spark plans them
+    with the table's true size.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
