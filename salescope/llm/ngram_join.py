@@ -232,7 +232,7 @@ def similar_documents(docs: DataFrame, threshold: int = 75, size: int = 5) -> Da
             yield pa.record_batch({"doc": b["doc"], "n": b["n"], "codes": pa.array(codes, pa.binary())})
 
     kept = stored(
-        texts.join(hopeful, texts.doc_id == hopeful.doc)
+        texts.join(hopeful.hint("merge"), texts.doc_id == hopeful.doc)
         .select("doc", "n", "text")
         .mapInArrow(codes_of, "doc long, n long, codes binary")
         .dropDuplicates(["doc"]),
