@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.store import stored
-from salescope.llm.wordcodes import mix, word_codes
+from salescope.llm.wordcodes import mix, packed, unpacked, word_codes
 
 #: The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Words gathered in a task before their n-grams are sent on.
-FLUSH_WORDS = 3_000_000
+FLUSH_WORDS = 2_000_000
 
 _ODD = np.uint64(1)
 _COUNTS = "shard long, block long, codes binary, counts binary"
@@ -65,7 +65,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
                 {
                     "shard": pa.array([s for s, _, _ in rows], pa.int64()),
                     "block": pa.array([block] * len(rows), pa.int64()),
-                    "codes": pa.array([codes[a:b].tobytes() for _, a, b in rows], pa.binary()),
+                    "codes": pa.array([packed(codes[a:b]) for _, a, b in rows], pa.binary()),
                     "counts": pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary()),
                 }
             )
@@ -85,7 +85,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
 def _shard_totals(table: pa.Table) -> pa.Table:
     """Totals of a shard's n-grams, sent to each block whose own count is another, and one
     row without a block for the shard's tokens and distinct tokens."""
-    codes = [np.frombuffer(x.as_py(), np.uint64) for x in table["codes"]]
+    codes = [unpacked(x.as_py()) for x in table["codes"]]
     own = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
     known, where = np.unique(np.concatenate(codes), return_inverse=True)
     totals = np.bincount(where, own, len(known)).astype(np.int64)
@@ -101,8 +101,8 @@ def _shard_totals(table: pa.Table) -> pa.Table:
         at += len(c)
     for block, parts in merged.items():
         out["block"].append(block)
-        out["codes"].append(np.concatenate([c for c, _ in parts]).tobytes())
-        out["totals"].append(np.concatenate([t for _, t in parts]).tobytes())
+        out["codes"].append(packed(np.concatenate([c for c, _ in parts])))
+        out["totals"].append(packed(np.concatenate([t for _, t in parts])))
     return pa.table(out, schema=pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("totals", pa.binary())]))
 
 
@@ -150,7 +150,7 @@ def score_documents(docs: DataFrame, held_out, strength: float = 8.0, block_docs
         codes, where = np.unique(every, return_inverse=True)
         counts = np.bincount(where, weights, len(codes))
         for c, t in zip(told["codes"].to_pylist(), told["totals"].to_pylist()):
-            counts[np.searchsorted(codes, np.frombuffer(c, np.uint64))] = np.frombuffer(t, np.int64)
+            counts[np.searchsorted(codes, unpacked(c))] = unpacked(t)
         found, at = counts[where], 0
         out: dict[str, list] = {"doc_id": texts["doc_id"].to_pylist(), "held_out": held, "n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for words, pairs in grams:

@@ -82,3 +82,16 @@ def shingle_codes(words: np.ndarray, size: int = 5) -> np.ndarray:
     for k in range(size):
         total = total * _BASE + words[k : k + n]
     return mix(total + np.uint64(size))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as the bytes of their differences, highest bytes first and together.
+    Sorted or small numbers then start with long runs of zeros, which Spark compresses."""
+    steps = np.diff(numbers.view(np.uint64), prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers of ``packed``, as unsigned integers."""
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
