@@ -13,9 +13,9 @@ read every whole text.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,16 @@ UNKNOWN = "und"
 
 
 def features(word: str) -> list[int]:
-    """Weight-table rows of a word's features; none for a word without letters."""
+    """Weight-table rows of a word's features, padded to the same number; only the last row
+    for a word without letters. Beginnings, ends and runs are of UTF-8 bytes."""
     word = word.strip(".,;:!?\"'()[]|*#%&$")
-    if not any(map(str.isalpha, word)):
-        return []
-    edge = f"<{word}>"
-    parts = [f"w{word}", *(f"p{word[:n]}" for n in (1, 2, 3)), *(f"s{word[-n:]}" for n in (1, 2, 3))]
-    parts += [edge[k : k + 3] for k in range(min(len(edge) - 2, FEATURES - len(parts)))]
-    return [zlib.crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
+    if not (word.isalpha() or any(map(str.isalpha, word))):
+        return [BUCKETS] * FEATURES
+    data = word.encode("utf-8", "replace")
+    found = [crc32(data, 1) % BUCKETS]
+    found += [crc32(data[:n], 2) % BUCKETS for n in (1, 2, 3, 4)] + [crc32(data[-n:], 3) % BUCKETS for n in (1, 2, 3, 4)]
+    found += [crc32(data[k : k + 3], 4) % BUCKETS for k in range(min(len(data) - 2, FEATURES - len(found)))]
+    return found + [BUCKETS] * (FEATURES - len(found))
 
 
 @dataclass
@@ -81,10 +83,10 @@ def fit(texts: list[tuple[str, str]], length: int = 48, rounds: int = 6, rate: f
     k, rng = len(languages), np.random.default_rng(seed)
     rows, labels = [], []
     for text, lang in texts:
-        found = [f for f in (features(w) for w in text.lower().split()) if f]
+        found = [f for f in (features(w) for w in text.lower().split()) if f[0] < BUCKETS]
         cuts = np.cumsum(rng.integers(6, 40, len(found) // 6 + 1))
         for run in np.split(np.arange(len(found)), cuts[cuts < len(found)]):
-            rows.append([found[i] + [BUCKETS] * (FEATURES - len(found[i])) for i in run])
+            rows.append([found[i] for i in run])
             labels.append(languages.index(lang))
     order = rng.permutation(len(rows))
     words = np.array([w for i in order for w in rows[i]], np.int64).reshape(-1, FEATURES)
@@ -114,40 +116,44 @@ def fit(texts: list[tuple[str, str]], length: int = 48, rounds: int = 6, rate: f
     return model
 
 
-class _Evidence(dict):
-    """Numbers the words met so far and keeps their evidence."""
+class _Numbers(dict):
+    """Numbers the words met so far and keeps their features."""
 
-    def __init__(self, model: Crf):
+    def __init__(self):
         super().__init__()
-        self.model, self.rows, self.lettered = model, [], []
+        self.features: list[list[int]] = []
 
     def __missing__(self, word: str) -> int:
-        found = features(word)
-        self.rows.append(self.model.weights[found].sum(axis=0))
-        self.lettered.append(bool(found))
-        self[word] = len(self)
-        return self[word]
+        self.features.append(features(word))
+        self[word] = number = len(self)
+        return number
 
 
 def label_texts(texts: list[str | None], model: Crf) -> Iterator[tuple[int, np.ndarray]]:
     """(position, mean language probabilities) of each text with letters."""
     split = [(i, t.lower().split()) for i, t in enumerate(texts) if t]
     split = sorted((x for x in split if x[1]), key=lambda x: -len(x[1]))
-    known, at = _Evidence(model), 0
+    known, at = _Numbers(), 0
+    evidence, lettered = np.empty((0, len(model.languages)), np.float32), np.empty(0, bool)
+    weights = model.weights.astype(np.float32)
     while at < len(split):
         size, end = 0, at
         while end < len(split) and (end == at or size + len(split[end][1]) <= GROUP_WORDS):
             size += len(split[end][1])
             end += 1
         if len(known) > KNOWN_WORDS:
-            known = _Evidence(model)
+            known, evidence, lettered = _Numbers(), evidence[:0], lettered[:0]
         number = np.fromiter((known[w] for _, words in split[at:end] for w in words), np.int32, size)
         lengths = np.array([len(words) for _, words in split[at:end]])
-        chances = model.marginals(np.array(known.rows, np.float32)[number], lengths)
-        lettered = np.array(known.lettered)[number]
+        if new := known.features:
+            rows = np.array(new, np.int32)
+            evidence = np.concatenate([evidence, sum(weights[rows[:, f]] for f in range(FEATURES))])
+            lettered = np.concatenate([lettered, rows[:, 0] < BUCKETS])
+            new.clear()
+        chances, letters = model.marginals(evidence[number], lengths), lettered[number]
         starts = np.cumsum(lengths) - lengths
-        total = np.add.reduceat(chances * lettered[:, None], starts, dtype=np.float64)
-        count = np.add.reduceat(lettered.astype(np.int64), starts)
+        total = np.add.reduceat(chances * letters[:, None], starts, dtype=np.float64)
+        count = np.add.reduceat(letters.astype(np.int64), starts)
         for (i, _), t, n in zip(split[at:end], total, count):
             if n:
                 yield i, t / n
