@@ -41,7 +41,8 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
         at_host = (host == rule_host) | host.endswith("." + rule_host)
         found = F.struct(F.lit(len(rule)).alias("length"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))
         fits.append(F.when(at_host & path.startswith(slash + rule_path), found))
-    return F.greatest(*fits, F.lit(None)) if fits else F.lit(None)
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    return F.greatest(none, none, *fits)
 
 
 def _host_links(pages: DataFrame) -> DataFrame:
