@@ -11,7 +11,7 @@ from salescope.functions.calendar import (
     utc_date,
 )
 from salescope.functions.feedline import split_feed_line
-from salescope.functions.money import exact_decimal_sum, exact_sum, round_money, rounded_sum
+from salescope.functions.money import exact_sum, rounded_sum
 from salescope.functions.parsing import (
     is_missing,
     missing_to_null,
@@ -25,7 +25,6 @@ from salescope.functions.text import name_match_key, nfc
 __all__ = [
     "days_between",
     "days_in_month",
-    "exact_decimal_sum",
     "exact_sum",
     "is_missing",
     "missing_to_null",
@@ -39,7 +38,6 @@ __all__ = [
     "parse_date",
     "parse_decimal_text",
     "parse_int32",
-    "round_money",
     "rounded_sum",
     "split_feed_line",
     "trim_spaces",

@@ -14,19 +14,21 @@ from salescope.functions.columns import as_column
 
 # One field: starts at the line start or after a ';'; either a quoted run (closing quote
 # optional at the end of the line) or plain text up to the next ';'.
-FIELD_PATTERN = r'(?<=^|;)("[^"]*"?[^;]*|[^;]*)'
+FIELD_PATTERN = r'(?<=\A|;)("[^"]*"[^;]*|"[^"]*\z|[^;]*)'
 QUOTED_CONTENT = r'^"([^"]*)'
 
 
 def strip_line_end(line) -> Column:
     """Remove one trailing carriage return, so CRLF and LF files read alike."""
-    return F.regexp_replace(as_column(line), "\r$", "")
+    return F.regexp_replace(as_column(line), r"\r\z", "")
 
 
 def split_feed_line(line) -> Column:
     """Array of the line's fields with quotes removed; an empty line gives an empty array."""
     raw = F.regexp_extract_all(as_column(line), F.lit(FIELD_PATTERN), F.lit(1))
+    # an open quote runs to the end, so a ';' there doesn't begin another field
+    open_end = F.get(raw, F.size(raw) - 2).rlike(r'\A"[^"]*;\z')
     return F.transform(
-        raw,
+        F.when(open_end, F.slice(raw, F.lit(1), F.size(raw) - 1)).otherwise(raw),
         lambda f: F.when(f.startswith('"'), F.regexp_extract(f, QUOTED_CONTENT, 1)).otherwise(f),
     )

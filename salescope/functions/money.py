@@ -4,7 +4,8 @@ Measures are kept as doubles in the clean table, as delivered. Adding doubles de
 the order of the additions, which can move a total across a half cent or leave a
 cancelled day just above zero. Sums therefore run in a decimal type: casting a double to
 a decimal takes its shortest decimal form, so a value read from ``12.50`` adds as exactly
-``12.5``. The total is turned back into a double only at the end.
+``12.5``. A group with a value that the decimal type cannot hold whole, or whose total
+outgrows it, is added as doubles instead, so no delivered value stops or loses a report.
 """
 
 from __future__ import annotations
@@ -19,21 +20,18 @@ from salescope.functions.columns import as_column
 SUM_TYPE = T.DecimalType(38, 12)
 
 
-def exact_decimal_sum(c) -> Column:
-    """Exact decimal sum, NULLs skipped, NULL when every value is NULL."""
-    return F.sum(as_column(c).cast(SUM_TYPE))
+def _total(c, finish) -> Column:
+    value = as_column(c).cast("double")
+    exact = value.try_cast(SUM_TYPE)
+    held = F.bool_and(exact.cast("double").eqNullSafe(value))
+    return F.coalesce(F.when(held, finish(F.try_sum(exact)).cast("double")), finish(F.sum(value)))
 
 
 def exact_sum(c) -> Column:
-    """Exact decimal sum returned as a double, not rounded."""
-    return exact_decimal_sum(c).cast("double")
+    """Exact sum as a double, not rounded; NULLs skipped, NULL when every value is NULL."""
+    return _total(c, lambda total: total)
 
 
 def rounded_sum(c, places: int = 2) -> Column:
-    """Exact decimal sum rounded to ``places`` with halves away from zero, as a double."""
-    return F.round(exact_decimal_sum(c), places).cast("double")
-
-
-def round_money(c, places: int = 2) -> Column:
-    """Round a double to ``places``, halves away from zero (not banker's rounding)."""
-    return F.round(as_column(c).cast(SUM_TYPE), places).cast("double")
+    """Exact sum rounded to ``places`` with halves away from zero, as a double."""
+    return _total(c, lambda total: F.round(total, places))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from salescope.functions.columns import as_column
 
 # Accepted shapes of the typed fields.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_DATE_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
 
 def missing_to_null(c) -> Column:
     """An empty text field stands for a missing value: turn ``''`` into NULL."""

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import days_in_month, month_label, month_start
-from salescope.functions.money import exact_decimal_sum
+from salescope.functions.money import exact_sum
 
 
 def _daily_decimal_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
     return sales.groupBy(*keys, "sale_date").agg(
-        exact_decimal_sum("quantity").alias("net_quantity"),
-        exact_decimal_sum("amount").alias("net_amount"),
+        exact_sum("quantity").alias("net_quantity"),
+        exact_sum("amount").alias("net_amount"),
     )
 
 
@@ -87,8 +87,8 @@ def selling_days_from_daily(
 def monthly_totals(sales: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """Exact net quantity and amount, row count and distinct customers per (keys, month)."""
     per_customer = sales.groupBy(*keys, month_start("sale_date").alias("month"), "customer_id").agg(
-        exact_decimal_sum("quantity").alias("q"),
-        exact_decimal_sum("amount").alias("a"),
+        exact_sum("quantity").alias("q"),
+        exact_sum("amount").alias("a"),
         F.count(F.lit(1)).alias("n"),
     )
     return per_customer.groupBy(*keys, "month").agg(

@@ -1,43 +1,15 @@
 """Naming sales through the distributor dimension.
 
 The dimension is joined by distributor_id with a left join, so an unknown id gets a NULL
-name and an id listed under several names yields one row per name. The dimension is
-broadcast only after a bounded count proves it small; beyond the bound Spark plans a
-shuffle join, with adaptive execution splitting a hot key.
+name and an id listed under several names yields one row per name. Spark chooses the join
+from the tables' sizes and can split a hot key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffled.
-MAX_BROADCAST_ROWS = 200_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count stops after ``max_rows + 1`` rows, so the check stays cheap even when the
-    table turns out large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def name_sales(
-    sales: DataFrame,
-    distributors: DataFrame,
-    key: str = "distributor_id",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def name_sales(sales: DataFrame, distributors: DataFrame, key: str = "distributor_id") -> DataFrame:
     """Sales with ``distributor_name`` attached by a left equi-join on ``key``."""
-    dim = distributors.select(key, "distributor_name")
-    return sales.join(broadcast_if_small(dim, max_broadcast_rows), on=key, how="left")
-
-
-def unmatched_sales(sales: DataFrame, distributors: DataFrame, key: str = "distributor_id") -> DataFrame:
-    """Sales whose ``key`` matches no dimension row."""
-    ids = distributors.select(key).distinct()
-    return sales.join(broadcast_if_small(ids), on=key, how="left_anti")
+    return sales.join(distributors.select(key, "distributor_name"), on=key, how="left")

@@ -1,19 +1,18 @@
 """Next-month forecast of each distributor's net sales amount.
 
 Each distributor name's monthly net amounts are fitted with an ordinary least-squares
-line over the month index (``regr_slope`` / ``regr_intercept``, both grouped aggregates),
-and the line is read at the month after the last observed one. Months inside the history
-with no sales count as zero, so gaps pull the trend down as they should. The history of
-one name is a few dozen points, so the fit is two small aggregates, never a collect.
+line over the month index, and the line is read at the month after the last one with any
+sales. Months without sales count as zero: they add nothing to the sums that the line
+needs, so one aggregate per name is enough and no months have to be filled in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_label, month_start
-from salescope.functions.money import exact_decimal_sum
+from salescope.functions.money import exact_sum
 
 
 def _month_index(month) -> F.Column:
@@ -22,36 +21,33 @@ def _month_index(month) -> F.Column:
 
 def monthly_amount_forecast(named_sales: DataFrame, min_months: int = 2) -> DataFrame:
     """One row per distributor name: history length, last month's amount, the fitted
-    trend and the forecast for the following month."""
+    trend and the forecast for the month after the latest sale of any name. Sales of
+    unknown distributors (NULL name) are forecast together."""
     monthly = named_sales.groupBy("distributor_name", month_start("sale_date").alias("month")).agg(
-        F.coalesce(exact_decimal_sum("amount"), F.lit(0)).cast("double").alias("amount")
+        F.coalesce(exact_sum("amount"), F.lit(0.0)).alias("amount")
     )
     monthly = monthly.withColumn("idx", _month_index("month"))
-    bounds = monthly.groupBy("distributor_name").agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
-    # Fill months without sales inside each name's history with zero.
-    spine = bounds.select(
-        "distributor_name", "last_idx", F.explode(F.sequence("first_idx", "last_idx")).alias("idx")
+    sums = monthly.groupBy("distributor_name").agg(
+        F.min("idx").alias("first"),
+        F.max("idx").alias("latest"),
+        F.max_by("amount", "idx").alias("latest_amount"),
+        exact_sum("amount").alias("sy"),
+        F.sum(F.col("amount") * F.col("idx")).alias("sxy"),
     )
-    filled = spine.join(monthly.select("distributor_name", "idx", "amount"), ["distributor_name", "idx"], "left").select(
-        "distributor_name", "last_idx", "idx", F.coalesce("amount", F.lit(0.0)).alias("amount")
-    )
-    fit = filled.groupBy("distributor_name").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.max("last_idx").alias("last_idx"),
-        F.max_by("amount", "idx").alias("last_amount"),
-        F.regr_slope("amount", "idx").alias("slope"),
-        F.regr_intercept("amount", "idx").alias("intercept"),
-        F.avg("amount").alias("mean_amount"),
-    )
-    next_idx = F.col("last_idx") + 1
-    trend = F.col("intercept") + F.col("slope") * next_idx
-    forecast = F.when(F.col("history_months") >= min_months, trend).otherwise(F.col("mean_amount"))
+    # one row a name: the common last month, then the line through months 0 to n - 1
+    sums = sums.withColumn("last", F.max("latest").over(Window.partitionBy()))
+    n, sx = F.col("last") - F.col("first") + 1, F.col("n") * (F.col("n") - 1) / 2
+    spread = F.col("n") * (F.col("n") - 1) * (2 * F.col("n") - 1) / 6 * F.col("n") - sx * sx
+    slope = (F.col("n") * (F.col("sxy") - F.col("first") * F.col("sy")) - sx * F.col("sy")) / F.nullif(spread, F.lit(0))
+    fit = sums.withColumn("n", n).withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+    mean, next_idx = F.col("sy") / F.col("n"), F.col("last") + 1
+    trend = mean + F.col("slope") * (F.col("n") + 1) / 2
     next_month = F.make_date((next_idx / 12).cast("int"), (next_idx % 12 + 1).cast("int"), F.lit(1))
     return fit.select(
         "distributor_name",
         month_label(next_month).alias("forecast_month"),
-        F.col("history_months").cast("int").alias("history_months"),
-        "last_amount",
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("monthly_trend"),
-        F.round(forecast, 2).alias("forecast_amount"),
+        F.col("n").cast("int").alias("history_months"),
+        F.when(F.col("latest") == F.col("last"), F.col("latest_amount")).otherwise(0.0).alias("last_amount"),
+        F.col("slope").alias("monthly_trend"),
+        F.round(F.when(F.col("n") >= min_months, trend).otherwise(mean), 2).alias("forecast_amount"),
     )

@@ -15,7 +15,7 @@ from salescope.functions.money import exact_sum
 from salescope.functions.parsing import is_missing, parse_date, parse_decimal_text, parse_int32
 from salescope.functions.text import name_match_key
 from salescope.operators.cleaning import kept_sales_rows, parse_sales_fields
-from salescope.operators.enrich import broadcast_if_small, name_sales
+from salescope.operators.enrich import name_sales
 from salescope.schemas import SALES_FIELDS
 
 # Typed fields of the sales feed, with the parser each one goes through.
@@ -125,7 +125,7 @@ def distributor_conflicts(distributors: DataFrame) -> DataFrame:
 def unknown_distributor_sales(sales: DataFrame, distributors: DataFrame) -> DataFrame:
     """Sales per distributor id that the dimension does not list."""
     ids = distributors.select("distributor_id").distinct()
-    unknown = sales.join(broadcast_if_small(ids), "distributor_id", "left_anti")
+    unknown = sales.join(ids, "distributor_id", "left_anti")
     return unknown.groupBy("distributor_id").agg(
         F.count(F.lit(1)).alias("sales_rows"),
         exact_sum("amount").alias("total_amount"),

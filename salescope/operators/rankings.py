@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.money import rounded_sum
+from salescope.functions.money import exact_sum, rounded_sum
 
 # Period columns of each grain. Month and quarter of year pool all years.
 GRAIN_PERIODS = {
@@ -64,6 +64,15 @@ def top_sellers(named_sales: DataFrame, grain: str, n: int = 10, per_distributor
     return ranked.select("distributor_name", *periods, "seller_name", "total_amount", F.col("rank").cast("int"))
 
 
+def seller_month_amounts(named_sales: DataFrame) -> DataFrame:
+    """One row per (name, seller, month) with the exact amount, dated the first of the
+    month. It stands in for the sales in every ranking by month or longer, which then all
+    start from one sum over the sales."""
+    return named_sales.groupBy("distributor_name", "seller_name", F.trunc("sale_date", "month").alias("sale_date")).agg(
+        exact_sum("amount").alias("amount")
+    )
+
+
 def seller_period_totals(named_sales: DataFrame) -> DataFrame:
     """Every pair's rounded total per month of year, quarter and calendar year in one
     long table with a ``grain`` column, before any ranking cut."""

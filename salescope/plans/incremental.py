@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_label
-from salescope.functions.money import exact_decimal_sum
+from salescope.functions.money import exact_sum
 from salescope.operators import activity
 from salescope.operators.cleaning import clean_sales
-from salescope.operators.enrich import broadcast_if_small, name_sales
+from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_tables
 from salescope.schemas import SALES_FIELDS
 from salescope.sources.feeds import read_sale_feed
@@ -79,7 +79,7 @@ class IncrementalStore:
         path = self._path(name)
         if not log_exists(self.spark, path):
             return None
-        ids = broadcast_if_small(self.ledger().select(COMMIT))
+        ids = self.ledger().select(COMMIT)
         return self.spark.read.parquet(path).join(ids, COMMIT, "left_semi")
 
     def sales(self) -> DataFrame:
@@ -181,13 +181,13 @@ class IncrementalStore:
         deltas = (
             name_sales(added, self.distributors)
             .groupBy("distributor_name", "sale_date", "sale_month")
-            .agg(exact_decimal_sum("quantity").alias("net_quantity"), exact_decimal_sum("amount").alias("net_amount"))
+            .agg(exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount"))
             .withColumn(COMMIT, F.lit(commit))
         )
         deltas.write.mode("append").partitionBy("sale_month").parquet(self._path("daily_totals"))
         daily_log = self.spark.read.parquet(self._path("daily_totals")).where(F.col("sale_month").isin(months))
         committed = daily_log.where(F.col(COMMIT) == commit).unionByName(
-            daily_log.join(broadcast_if_small(self.ledger().select(COMMIT)), COMMIT, "left_semi")
+            daily_log.join(self.ledger().select(COMMIT), COMMIT, "left_semi")
         )
         daily = committed.groupBy("distributor_name", "sale_date").agg(
             F.sum("net_quantity").alias("net_quantity"), F.sum("net_amount").alias("net_amount")

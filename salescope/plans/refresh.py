@@ -10,14 +10,13 @@ folder is used, so a default run never replaces anything that already exists.
 
 from __future__ import annotations
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.operators import activity, customers, profiling, rankings
+from salescope.operators import activity, customers, profiling, quality, rankings
 from salescope.operators.cleaning import (
     DISTRIBUTOR_KEYS,
     SALES_KEYS,
@@ -26,15 +25,13 @@ from salescope.operators.cleaning import (
     relabel,
 )
 from salescope.operators.enrich import name_sales
-from salescope.plans.tables import clean_tables
+from salescope.plans.tables import clean_sales_from_lines, clean_tables
 from salescope.schemas import SELLING_DAYS_CSV_LABELS
 from salescope.sources.feeds import read_distributor_feed, read_sale_feed
 from salescope.sources.files import read_text_lines, write_parquet, write_single_csv
-from salescope.sources.jdbc import jdbc_options, read_jdbc, write_jdbc
+from salescope.sources.jdbc import jdbc_options, write_jdbc
 from salescope.workspace import new_run_dir
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
 # Stored outputs of the full refresh, in the order they are written.
 REFRESH_OUTPUTS = [
     "sales",
@@ -59,13 +56,6 @@ class Database(NamedTuple):
         return jdbc_options(self.url, table, self.user, self.password, self.driver)
 
 
-def in_process_database(name: str | None = None) -> Database:
-    """An in-memory Derby database inside the Spark JVM: no server and no port, visible
-    only to this process. Used when no database is given."""
-    name = name or f"salescope_{uuid.uuid4().hex[:10]}"
-    return Database(f"jdbc:derby:memory:{name};create=true", driver=DERBY_DRIVER)
-
-
 def _output_dir(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_run_dir(spark, job)
 
@@ -137,7 +127,7 @@ def publish_sales_partitioned(spark: SparkSession, source_dir: str, output_dir:
     out = _output_dir(spark, output_dir, "sales_by_month")
     sales = clean_tables(spark, source_dir).sales
     dated = sales.withColumns({"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")})
-    write_parquet(dated.repartitionByRange("sale_date"), out, partition_by=["sale_year", "sale_month"])
+    write_parquet(dated.repartitionByRange("sale_date", "customer_id"), out, partition_by=["sale_year", "sale_month"])
     return read_sales_partitioned(spark, out)
 
 
@@ -146,13 +136,90 @@ def read_sales_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored_months(spark: SparkSession, named: DataFrame, output_dir: str) -> DataFrame:
+    write_parquet(rankings.seller_month_amounts(named), f"{output_dir}/seller_months")
+    return spark.read.parquet(f"{output_dir}/seller_months")
+
+
+def _store(spark: SparkSession, report: DataFrame, output_dir: str, table: str, database: Database | None) -> DataFrame:
+    """Replace a report's stored table, and its database table if there is a database."""
+    write_parquet(report, f"{output_dir}/{table}")
+    stored = spark.read.parquet(f"{output_dir}/{table}")
+    if database:
+        write_jdbc(stored, database.options(table))
+    return stored
+
+
+def _clean_from(spark: SparkSession, source_dir: str, output_dir: str | None, job: str) -> tuple[str, DataFrame, DataFrame]:
+    out = _output_dir(spark, output_dir, job)
+    return out, *store_clean_tables(spark, source_dir, out)
+
+
+def ingest_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Replace the stored clean sales with those of the delivered feed."""
+    return _store(spark, clean_tables(spark, source_dir).sales, _output_dir(spark, output_dir, "ingest"), "sales", database)
+
+
+def ingest_sales_text(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Replace the stored clean sales with those of the raw file lines."""
+    return _store(spark, clean_sales_from_lines(spark, source_dir), _output_dir(spark, output_dir, "ingest"), "sales", database)
+
+
+def ingest_distributors(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Replace the stored distributor dimension."""
+    return _store(spark, clean_tables(spark, source_dir).distributors, _output_dir(spark, output_dir, "ingest"), "distributors", database)
+
+
+def selling_days(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """The selling-days report over stored clean tables: its table, its CSV file and, with
+    a database, its database table are replaced."""
+    out, sales, distributors = _clean_from(spark, source_dir, output_dir, "selling_days")
+    stored = _store(spark, activity.selling_days(name_sales(sales, distributors)), out, "selling_days", database)
+    write_selling_days_csv(stored, f"{out}/selling_days_csv")
+    return stored
+
+
+def _top_sellers(grain: str, table: str, spark: SparkSession, source_dir: str, output_dir: str | None, database: Database | None) -> DataFrame:
+    out, sales, distributors = _clean_from(spark, source_dir, output_dir, table)
+    return _store(spark, rankings.top_sellers(name_sales(sales, distributors), grain), out, table, database)
+
+
+def top_sellers_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Store and return the top 10 pairs per month of year."""
+    return _top_sellers("month", "top_sellers_monthly", spark, source_dir, output_dir, database)
+
+
+def top_sellers_quarterly(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Store and return the top 10 pairs per quarter of year."""
+    return _top_sellers("quarter", "top_sellers_quarterly", spark, source_dir, output_dir, database)
+
+
+def top_sellers_annual(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Store and return the top 10 pairs per calendar year."""
+    return _top_sellers("year", "top_sellers_annual", spark, source_dir, output_dir, database)
+
+
+def data_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The date range of the stored sales; the previews of both tables and the earliest
+    months are stored beside it, one folder each."""
+    out, sales, distributors = _clean_from(spark, source_dir, output_dir, "data_profile")
+    for part, rows in profiling.data_profile(sales, distributors)._asdict().items():
+        write_parquet(rows, f"{out}/profile/{part}")
+    return spark.read.parquet(f"{out}/profile/date_range")
+
+
+def sales_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the delivered rows that the ingest drops in a quarantine table."""
+    return _store(spark, quality.sales_rejects(read_sale_feed(spark, source_dir)), _output_dir(spark, output_dir, "rejects"), "sales_rejects", None)
+
+
 def top_sellers_rankings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ranking job: store the clean tables, read them back once, write the monthly,
     quarterly and annual rankings as their own tables, and return them as one long table
     keyed by (grain, period, rank)."""
     out = _output_dir(spark, output_dir, "top_sellers")
     sales, distributors = store_clean_tables(spark, source_dir, out)
-    named = name_sales(sales, distributors)
+    named = _stored_months(spark, name_sales(sales, distributors), out)
     tables = {}
     for grain, table in (("month", "top_sellers_monthly"), ("quarter", "top_sellers_quarterly"), ("year", "top_sellers_annual")):
         write_parquet(rankings.top_sellers(named, grain), f"{out}/{table}")
@@ -174,15 +241,16 @@ def full_refresh(
     written). Returns one row per stored output with the row count it holds.
 
     Outputs: the clean tables (Parquet), the new-customer matrix (Parquet), the
-    selling-days report (CSV), and the seven tables written to ``database``.
+    selling-days report (CSV), and with a ``database`` its seven tables.
     """
     out = _output_dir(spark, output_dir, "full_refresh")
-    db = database or in_process_database()
 
     sales, distributors = store_clean_tables(spark, source_dir, out)
     named = name_sales(sales, distributors)
+    months = _stored_months(spark, named, out)
 
-    new_months = customers.new_customer_months(sales, distributors)
+    write_parquet(customers.new_customer_months(sales, distributors), f"{out}/new_customer_months")
+    new_months = spark.read.parquet(f"{out}/new_customer_months")
     matrix = customers.new_customers_matrix(new_months)
     write_parquet(matrix, f"{out}/new_customers")
 
@@ -192,7 +260,7 @@ def full_refresh(
     write_selling_days_csv(days, f"{out}/selling_days_csv")
 
     for grain, table in (("month", "top_sellers_monthly"), ("quarter", "top_sellers_quarterly"), ("year", "top_sellers_annual")):
-        write_parquet(rankings.top_sellers(named, grain), f"{out}/{table}")
+        write_parquet(rankings.top_sellers(months, grain), f"{out}/{table}")
 
     profile = profiling.data_profile(sales, distributors)
     write_parquet(profile.date_range, f"{out}/data_profile")
@@ -200,8 +268,9 @@ def full_refresh(
     counts = []
     for table in REFRESH_OUTPUTS:
         stored = spark.read.parquet(f"{out}/{table}")
-        write_jdbc(stored, db.options(table), mode="overwrite")
-        counts.append((table, read_jdbc(spark, db.options(table)).count()))
+        if database:
+            write_jdbc(stored, database.options(table))
+        counts.append((table, stored.count()))
     schema = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

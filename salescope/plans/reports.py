@@ -73,8 +73,10 @@ def months_covered(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_sales(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each clean sale kept independently with probability ``fraction``; repeatable."""
-    return ingest_sales(spark, source_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each clean sale kept with probability ``fraction``, by a seeded hash of its columns,
+    so the same seed gives the same rows however they are stored."""
+    sales = ingest_sales(spark, source_dir)
+    return sales.where(F.pmod(F.xxhash64(F.lit(seed), *sales.columns), F.lit(1_000_000)) < fraction * 1_000_000)
 
 
 # ---------------------------------------------------------------- selling activity
@@ -230,17 +232,9 @@ def top_sellers_per_distributor(spark: SparkSession, source_dir: str) -> DataFra
 
 def seller_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pair's total per month of year, quarter and year, before any cut."""
-    return rankings.seller_period_totals(named_clean_sales(spark, source_dir))
-
-
-def top_sellers_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly, quarterly and annual rankings in one long table from one named scan."""
-    named = named_clean_sales(spark, source_dir)
-    return rankings.rankings_long(
-        rankings.top_sellers(named, "month"),
-        rankings.top_sellers(named, "quarter"),
-        rankings.top_sellers(named, "year"),
-    )
+    shared_dir(spark)
+    months = rankings.seller_month_amounts(named_clean_sales(spark, source_dir)).checkpoint()
+    return rankings.seller_period_totals(months)
 
 
 def distributor_annual_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

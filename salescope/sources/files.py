@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the folder's contents with ``df`` as Parquet, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,5 +48,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("lineSep", "\n")
         .text(path)
-        .select(F.regexp_replace("value", "\r$", "").alias("line"))
+        .select(F.regexp_replace("value", r"\r\z", "").alias("line"))
     )

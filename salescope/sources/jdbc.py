@@ -10,6 +10,7 @@ after emptying the old table.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,11 +48,21 @@ def read_jdbc(
     return reader.load()
 
 
+#: SQL states that databases give for a table that doesn't exist.
+NO_SUCH_TABLE = ("42X05", "42P01", "42S02", "42000")
+
+
 def _stored_columns(spark: SparkSession, options: dict) -> list[str] | None:
+    """The table's columns, or None if there is no such table; other errors are raised."""
     try:
         return [c.lower() for c in spark.read.format("jdbc").options(**options).load().columns]
-    except Exception:
-        return None
+    except Py4JJavaError as e:
+        cause = e.java_exception
+        while cause is not None and "SQL" not in cause.getClass().getSimpleName():
+            cause = cause.getCause()
+        if cause is not None and cause.getSQLState() in NO_SUCH_TABLE:
+            return None
+        raise
 
 
 def write_jdbc(df: DataFrame, options: dict, mode: str = "overwrite", batch_size: int = 10000) -> None:

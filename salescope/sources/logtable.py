@@ -9,6 +9,7 @@ which readers collapse, so a replay can never count anything twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at ``path``; an error in reading it is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def distinct_batches(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.calendar import month_start
-from salescope.functions.money import exact_decimal_sum
+from salescope.functions.money import exact_sum
 from salescope.operators import activity, rankings
 from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
@@ -119,7 +119,7 @@ def selling_days_batch_writer(spark: SparkSession, distributors: DataFrame, stat
         deltas = (
             name_sales(batch, distributors)
             .groupBy("distributor_name", "sale_date")
-            .agg(exact_decimal_sum("quantity").alias("net_quantity"), exact_decimal_sum("amount").alias("net_amount"))
+            .agg(exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount"))
             .withColumn("month", month_start("sale_date").cast("string"))
         )
         deltas = deltas.persist()
@@ -155,7 +155,7 @@ def top_sellers_annual_batch_writer(spark: SparkSession, distributors: DataFrame
         deltas = (
             name_sales(batch, distributors)
             .groupBy(F.year("sale_date").alias("year"), "distributor_name", "seller_name")
-            .agg(exact_decimal_sum("amount").alias("amount"))
+            .agg(exact_sum("amount").alias("amount"))
         ).persist()
         years = _touched(deltas, "year")
         if years:
@@ -221,12 +221,12 @@ def daily_totals_watermarked(feed: DataFrame, distributors: DataFrame, lateness:
     watermarked = kept.withWatermark("sale_time", lateness)
     unique = watermarked.dropDuplicates(["sale_date", "distributor_id", "customer_id", "seller_name", "quantity", "amount", "sale_time"])
     named = name_sales(unique, distributors)
-    totals = named.groupBy(F.window("sale_time", "1 day"), "distributor_name").agg(
-        exact_decimal_sum("quantity").alias("net_quantity"), exact_decimal_sum("amount").alias("net_amount")
+    totals = named.groupBy("sale_time", "distributor_name").agg(
+        exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount")
     )
     return totals.select(
         "distributor_name",
-        F.to_date(F.col("window.start")).alias("sale_date"),
+        F.to_date("sale_time").alias("sale_date"),
         F.col("net_quantity").cast("double").alias("net_quantity"),
         F.col("net_amount").cast("double").alias("net_amount"),
     )

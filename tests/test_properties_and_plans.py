@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import rankings
-from salescope.plans import reports
+from salescope.plans import refresh, reports
 from salescope.plans.tables import named_clean_sales
 
 FOLDER = "odd"
@@ -54,11 +54,11 @@ def test_ranks_run_from_one_without_gaps(spark, folder):
         assert len(ranks) <= 10
 
 
-def test_period_totals_contain_the_rankings(spark, folder):
+def test_period_totals_contain_the_rankings(spark, folder, scratch):
     totals = reports.seller_period_totals(spark, folder)
     ranked = rankings.top_n_per_group(totals, ["grain", "period"], rankings.seller_order(), 10)
     expected = {(r.grain, r.period, r.rank, r.distributor_name, r.seller_name, r.total_amount) for r in ranked.collect()}
-    actual = {tuple(r) for r in reports.top_sellers_rankings(spark, folder).collect()}
+    actual = {tuple(r) for r in refresh.top_sellers_rankings(spark, folder, scratch).collect()}
     assert actual == expected
 
 

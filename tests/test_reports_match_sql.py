@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from salescope.plans import reports
+from salescope.plans import refresh, reports
 from salescope.plans.reference_sql import REPORT_SQL, report_sql
 from tests.helpers import assert_same_rows, duckdb_over
 
@@ -26,7 +26,8 @@ def table_set(request, tables_root):
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
 def test_report_matches_reference_sql(spark, table_set, name):
     folder, con = table_set
-    df = getattr(reports, name)(spark, folder)
+    job = getattr(reports, name, None) or getattr(refresh, name)
+    df = job(spark, folder)
     expected = con.execute(report_sql(name))
     expected_cols = [d[0] for d in expected.description]
     expected_rows = expected.fetchall()

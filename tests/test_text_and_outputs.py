@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from salescope.sources.jdbc import read_jdbc
 from salescope.plans import incremental, refresh, reports
 from tests.helpers import assert_same_rows
 
@@ -134,7 +135,7 @@ def test_ingestion_counts(spark, tables_root, scratch):
 
 def test_full_refresh_counts_and_rerun(spark, tables_root, scratch):
     folder = f"{tables_root}/sf0.001"
-    db = refresh.in_process_database()
+    db = refresh.Database("jdbc:derby:memory:refresh_test;create=true", driver="org.apache.derby.jdbc.EmbeddedDriver")
     first = {r.output: r.row_count for r in refresh.full_refresh(spark, folder, f"{scratch}/fr", db).collect()}
     assert list(first) == refresh.REFRESH_OUTPUTS
     assert first["sales"] == reports.ingest_sales(spark, folder).count()
@@ -143,6 +144,8 @@ def test_full_refresh_counts_and_rerun(spark, tables_root, scratch):
     assert first["top_sellers_annual"] == reports.top_sellers_annual(spark, folder).count()
     second = {r.output: r.row_count for r in refresh.full_refresh(spark, folder, f"{scratch}/fr", db).collect()}
     assert first == second
+    stored = read_jdbc(spark, db.options("top_sellers_annual"))
+    assert_same_rows(stored.collect(), reports.top_sellers_annual(spark, folder).collect(), "database table")
 
 
 def test_incremental_resume_equals_full_ingest(spark, tables_root, scratch):
