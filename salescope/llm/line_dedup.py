@@ -5,8 +5,8 @@ an earlier one, in order of doc_id and line number, has a Jaccard similarity of
 threshold with it. Lines are judged on the input, not on what is left of it.
 
 1. Lines with equal token sets are one set, known by its earliest line.
-2. Two similar sets share one of their first tokens in any common order, so a set whose
-   first tokens are its own is alone. This drops nearly all lines.
+2. Two similar sets share several of their first tokens in any common order, so a set whose
+   first tokens are nearly all its own is alone. This drops nearly all lines.
 3. The others order their tokens by rarity. Sets that share one of their rarest tokens are
    compared if their lengths and the token's places in both leave enough to share. Each is
    first compared with the earliest set of each token; only those not removed by that meet
@@ -24,25 +24,30 @@ from salescope.llm.link_trust import LOWER, UPPER
 from salescope.llm.store import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
+#: First tokens that a line must share with others to be compared with them. Each one more
+#: lengthens the list of first tokens by one and leaves fewer lines.
+FIRST_SHARED = 4
 
 
 def shingles(line: Column, size: int = 5) -> Column:
     """The sorted distinct codes of a line's runs of ``size`` words; empty without words."""
-    words = F.array_remove(F.split(F.translate(line, UPPER, LOWER), SPACES), "")
+    # lower() is much faster than translate(), and the same for a line of ASCII characters
+    lowered = F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
+    words = F.array_remove(F.split(lowered, SPACES), "")
 
     def runs(hashed: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashed) - size + 1, F.lit(1)))
-        codes = F.transform(starts, lambda at: F.xxhash64(F.slice(hashed, at, size)))
-        return F.when(F.size(hashed) > 0, F.sort_array(F.array_distinct(codes))).otherwise(F.array().cast("array<bigint>"))
+        # past the end there are nulls, which a hash skips: a short line gets one code
+        codes = F.transform(hashed, lambda word, at: F.xxhash64(word, *[F.get(hashed, at + k) for k in range(1, size)]))
+        return F.sort_array(F.array_distinct(F.slice(codes, F.lit(1), F.greatest(F.size(hashed) - size + 1, F.lit(1)))))
 
     # an array of one binds the hashed words to a name, so they are computed once a line
     return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs)[0]
 
 
 def _with_codes(lines: DataFrame, size: int) -> DataFrame:
-    """(line_id, codes); exploding an array of one keeps the codes from being computed anew
+    """``lines`` with codes in place of line; exploding an array of one keeps the codes from being computed anew
     wherever they are used."""
-    return lines.select("line_id", F.explode(F.array(shingles(F.col("line"), size))).alias("codes"))
+    return lines.select(*[c for c in lines.columns if c != "line"], F.explode(F.array(shingles(F.col("line"), size))).alias("codes"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -62,27 +67,26 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, threshold: int = 75, size: int = 5) -> DataFrame:
     """(doc_id, line_no) of the lines to remove; line numbers start at 0."""
     needed = lambda n: F.ceil(n * threshold / 100)
+    prefix = lambda codes, n, more: F.slice(codes, F.lit(1), (F.size(codes) - needed(n) + more).cast("int"))
     lines = _with_codes(_lines(docs), size).where(F.size("codes") > 0)
-    first = F.slice("codes", F.lit(1), (F.size("codes") - needed(F.size("codes")) + 1).cast("int"))
-    sets = stored(lines.select("line_id", F.xxhash64("codes").alias("set_id"), first.alias("first")), "line_sets")
-    earliest = stored(sets.groupBy("set_id").agg(F.min("line_id").alias("earliest")), "line_sets")
-    marked = sets.join(earliest, "set_id")
-    copies = marked.where("line_id <> earliest").select("line_id")
+    n = F.size("codes")
+    sets = stored(lines.select("line_id", F.xxhash64("codes").alias("set_id"), n.alias("n"), prefix("codes", n, FIRST_SHARED).alias("first")), "line_sets")
+    earliest = sets.groupBy("set_id").agg(F.min(F.struct("line_id", "n", "first")).alias("line"))
+    earliest = stored(earliest.select("set_id", "line.*"), "line_earliest")
     alone = F.count("*").over(Window.partitionBy("code")) == 1
-    hopeful = stored(
-        marked.where("line_id = earliest").select("line_id", F.explode("first").alias("code")).withColumn("alone", alone).where("not alone").select("line_id").distinct(),
-        "line_hopeful",
-    )
+    met = earliest.select("set_id", F.explode("first").alias("code")).withColumn("alone", alone).where("not alone").groupBy("set_id").agg(F.count("*").alias("met"))
+    hopeful = stored(met.join(earliest, "set_id").where(F.col("met") >= F.least(F.lit(FIRST_SHARED), needed(F.col("n")))).select("line_id", "set_id"), "line_hopeful")
     full = stored(_with_codes(_lines(docs).join(hopeful.hint("merge"), "line_id"), size), "line_hopeful")
-    tokens = full.select("line_id", F.size("codes").alias("n"), F.explode("codes").alias("code"))
+    tokens = full.select("set_id", F.explode("codes").alias("code"))
     shared = stored(tokens.groupBy("code").agg(F.count("*").alias("df")).where("df > 1"), "line_tokens")
     # tokens of one line only come first in the order, and no partner has them
     ranked = (
         tokens.join(shared, "code")
-        .groupBy("line_id")
-        .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "code"))).alias("t"))
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "code"))).alias("t"))
+        .join(full.select("set_id", "line_id", n.alias("n")), "set_id")
         .where(F.size("t") >= needed(F.col("n")))
-        .select("line_id", "n", F.size("t").alias("m"), F.posexplode(F.slice("t", F.lit(1), (F.size("t") - needed(F.col("n")) + 1).cast("int"))).alias("place", "t"))
+        .select("line_id", "n", F.size("t").alias("m"), F.posexplode(prefix("t", F.col("n"), 1)).alias("place", "t"))
     )
     rarest = stored(ranked.select(F.col("t.code").alias("code"), "line_id", "n", (F.col("m") - F.col("place")).alias("rest")), "line_rarest")
     heads = stored(rarest.groupBy("code").agg(F.min("line_id").alias("earlier"), F.count("*").alias("df")).where("df > 1"), "line_rarest")
@@ -98,8 +102,9 @@ def repeated_lines(docs: DataFrame, threshold: int = 75, size: int = 5) -> DataF
     # the places bound what is shared from the first common token on, so one such token fits
     more = left.join(others, "code").where(fits).select("later", "earlier").distinct()
     found = near.unionByName(_similar(more, full, threshold)).distinct()
-    same = marked.join(found, F.col("earliest") == F.col("later")).select("line_id")
-    return copies.unionByName(same).distinct().select("line_id.*")
+    # of a set that stays, the earliest line stays
+    first = earliest.select("set_id", F.col("line_id").alias("earliest")).join(found, F.col("earliest") == F.col("later"), "left")
+    return sets.join(first, "set_id").where("later is not null or line_id <> earliest").select("line_id.*")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: int = 75, size: int = 5) -> DataFrame:
