@@ -17,6 +17,7 @@ from salescope.functions.columns import as_column
 ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_DATE_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 INTEGER_PATTERN = r"\A-?[0-9]+\z"
+COMMA_DECIMAL_PATTERN = r"\A-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+\z"
 DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -68,3 +69,10 @@ def trim_spaces(c) -> Column:
 
 def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
+
+
+def comma_to_point(c) -> Column:
+    """Text of a number with a decimal comma, its digits plain or in groups of three after
+    dots, rewritten with a decimal point: ``1.234,56`` is ``1234.56``. Other text stays."""
+    c = as_column(c)
+    return F.when(c.rlike(COMMA_DECIMAL_PATTERN), F.translate(c, ",.", ".")).otherwise(c)

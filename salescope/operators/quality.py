@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from salescope.functions.calendar import days_between, month_label, utc_date
 from salescope.functions.money import exact_sum
-from salescope.functions.parsing import is_missing, parse_date, parse_decimal_text, parse_int32
+from salescope.functions.parsing import comma_to_point, is_missing, parse_date, parse_decimal_text, parse_int32
 from salescope.functions.text import name_match_key
-from salescope.operators.cleaning import kept_sales_rows, parse_sales_fields
+from salescope.operators.cleaning import clean_sales, kept_sales_rows, parse_sales_fields
 from salescope.operators.enrich import name_sales
 from salescope.schemas import SALES_FIELDS
 
@@ -183,3 +183,18 @@ def late_arrivals(feed: DataFrame, distributors: DataFrame, max_lag_days: int =
         F.max("lag").cast("int").alias("longest_lag"),
     )
 
+
+def comma_amounts_lost(feed: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Amounts as reported and as they would be if decimal commas were read, per name and
+    month. Each reading keeps one row per distinct sale, so a sale that was also delivered
+    with a decimal point loses nothing."""
+    reported = clean_sales(feed).withColumn("corrected", F.lit(False))
+    corrected = clean_sales(feed.withColumn("amount", comma_to_point("amount"))).withColumn("corrected", F.lit(True))
+    named = name_sales(reported.unionByName(corrected), distributors)
+    total = lambda amount: F.coalesce(exact_sum(amount), F.lit(0.0))
+    fixed, amount = F.col("corrected"), F.col("amount")
+    return named.groupBy("distributor_name", month_label("sale_date").alias("year_month")).agg(
+        total(F.when(~fixed, amount)).alias("reported_amount"),
+        total(F.when(fixed, amount)).alias("corrected_amount"),
+        total(F.when(fixed, amount).otherwise(-amount)).alias("lost_amount"),
+    )

@@ -91,6 +91,22 @@ def seller_period_totals(named_sales: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def seller_period_totals_by_year(named_sales: DataFrame) -> DataFrame:
+    """Every pair's rounded total per month and per quarter of each year, before any cut."""
+
+    def part(grain: str, period: str) -> DataFrame:
+        return period_totals(named_sales, grain).select(
+            F.lit(period).alias("grain"),
+            F.col("year").cast("int").alias("year"),
+            F.col(period).cast("int").alias("period"),
+            "distributor_name",
+            "seller_name",
+            "total_amount",
+        )
+
+    return part("year_month", "month").unionByName(part("year_quarter", "quarter"))
+
+
 def rankings_long(monthly: DataFrame, quarterly: DataFrame, annual: DataFrame) -> DataFrame:
     """The three top-seller rankings in one table keyed by (grain, period, rank)."""
 

@@ -26,7 +26,7 @@ from salescope.operators.cleaning import (
 )
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables
-from salescope.schemas import SELLING_DAYS_CSV_LABELS
+from salescope.schemas import SALES_FIELDS, SELLING_DAYS_CSV_LABELS
 from salescope.sources.feeds import read_distributor_feed, read_sale_feed
 from salescope.sources.files import read_text_lines, write_parquet, write_single_csv
 from salescope.sources.jdbc import jdbc_options, write_jdbc
@@ -165,6 +165,15 @@ def ingest_sales_text(spark: SparkSession, source_dir: str, output_dir: str | No
     return _store(spark, clean_sales_from_lines(spark, source_dir), _output_dir(spark, output_dir, "ingest"), "sales", database)
 
 
+def merge_sales_channels(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Replace the stored merged sales: one row per sale of the delivered feed or the raw file
+    lines, with in_rows and in_lines telling which of them has it."""
+    rows = clean_tables(spark, source_dir).sales.withColumns({"in_rows": F.lit(True), "in_lines": F.lit(False)})
+    lines = clean_sales_from_lines(spark, source_dir).withColumns({"in_rows": F.lit(False), "in_lines": F.lit(True)})
+    merged = rows.unionByName(lines).groupBy(*SALES_FIELDS).agg(F.bool_or("in_rows").alias("in_rows"), F.bool_or("in_lines").alias("in_lines"))
+    return _store(spark, merged, _output_dir(spark, output_dir, "ingest"), "merged_sales", database)
+
+
 def ingest_distributors(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
     """Replace the stored distributor dimension."""
     return _store(spark, clean_tables(spark, source_dir).distributors, _output_dir(spark, output_dir, "ingest"), "distributors", database)

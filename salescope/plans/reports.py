@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_close_seconds
-from salescope.operators import activity, approx, customers, forecast, profiling, quality, rankings
+from salescope.operators import activity, approx, comparisons, customers, forecast, profiling, quality, rankings
 from salescope.operators.cleaning import clean_sales, dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables, named_clean_sales, split_lines
@@ -260,6 +260,37 @@ def monthly_amount_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.monthly_amount_forecast(named_clean_sales(spark, source_dir))
 
 
+# ---------------------------------------------------------------- comparisons over time
+
+
+def _sale_day(spark: SparkSession, source_dir: str, pick) -> Column:
+    """The earliest or latest sale date of all clean sales; repeats don't change it."""
+    return kept_sales_rows(read_sale_feed(spark, source_dir)).agg(pick("sale_date")).scalar()
+
+
+def idle_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unbroken run of days on which a distributor name sold nothing."""
+    return comparisons.idle_streaks(named_clean_sales(spark, source_dir), _sale_day(spark, source_dir, F.max))
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers silent at a distributor name for longer than ever before."""
+    return comparisons.lapsed_customers(named_clean_sales(spark, source_dir), _sale_day(spark, source_dir, F.max))
+
+
+def year_over_year_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distributor name's monthly amount against the same month a year earlier."""
+    first, last = (_sale_day(spark, source_dir, pick) for pick in (F.min, F.max))
+    return comparisons.year_over_year(named_clean_sales(spark, source_dir), first, last)
+
+
+def seller_period_totals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair's total per month and quarter of each year, before any cut."""
+    shared_dir(spark)
+    months = rankings.seller_month_amounts(named_clean_sales(spark, source_dir)).checkpoint()
+    return rankings.seller_period_totals_by_year(months)
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -320,3 +351,8 @@ def distributor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame
     """Distributor names that differ only in case, Unicode form or spaces."""
     return quality.distributor_name_variants(ingest_distributors(spark, source_dir))
 
+
+def comma_amounts_lost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money missing from the reports because of decimal commas, per name and month."""
+    _, distributors = clean_tables(spark, source_dir)
+    return quality.comma_amounts_lost(read_sale_feed(spark, source_dir), distributors)
