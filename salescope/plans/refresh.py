@@ -10,6 +10,7 @@ folder is used, so a default run never replaces anything that already exists.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,18 @@ from salescope.operators import activity, customers, profiling, quality, ranking
 from salescope.operators.cleaning import (
     DISTRIBUTOR_KEYS,
     SALES_KEYS,
+    clean_distributors,
+    clean_sales,
     parse_distributor_fields,
     parse_sales_fields,
     relabel,
 )
+from salescope.functions.money import exact_sum
+from salescope.operators import resolve
 from salescope.operators.enrich import name_sales
-from salescope.plans.tables import clean_sales_from_lines, clean_tables
+from salescope.plans.tables import clean_sales_from_lines, clean_tables, lines_as_feed
 from salescope.schemas import SALES_FIELDS, SELLING_DAYS_CSV_LABELS
-from salescope.sources.feeds import read_distributor_feed, read_sale_feed
+from salescope.sources.feeds import read_distributor_feed, read_distributors_csv, read_file_lines, read_sale_feed
 from salescope.sources.files import read_text_lines, write_parquet, write_single_csv
 from salescope.sources.jdbc import jdbc_options, write_jdbc
 from salescope.workspace import new_run_dir
@@ -179,6 +184,20 @@ def ingest_distributors(spark: SparkSession, source_dir: str, output_dir: str |
     return _store(spark, clean_tables(spark, source_dir).distributors, _output_dir(spark, output_dir, "ingest"), "distributors", database)
 
 
+def ingest_files(spark: SparkSession, sales_dir: str, distributors_path: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Replace the stored clean sales and distributors with those of delimited files: every
+    sales file under a folder, and the distributor master. Returns the stored sales."""
+    out = _output_dir(spark, output_dir, "ingest")
+    _store(spark, clean_distributors(read_distributors_csv(spark, distributors_path)), out, "distributors", database)
+    return _store(spark, clean_sales(lines_as_feed(read_file_lines(spark, sales_dir))), out, "sales", database)
+
+
+def resolve_distributors(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Store and return the real distributor of each distributor code."""
+    groups = resolve.resolve_distributors(clean_tables(spark, source_dir).distributors)
+    return _store(spark, groups, _output_dir(spark, output_dir, "distributor_groups"), "distributor_groups", database)
+
+
 def selling_days(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
     """The selling-days report over stored clean tables: its table, its CSV file and, with
     a database, its database table are replaced."""
@@ -239,6 +258,39 @@ def top_sellers_rankings(spark: SparkSession, source_dir: str, output_dir: str |
 # ---------------------------------------------------------------- full refresh
 
 
+def rebuild_reports(sales: DataFrame, distributors: DataFrame, output_dir: str, database: Database | None = None) -> DataFrame:
+    """Replace the five report tables from the clean tables alone, and the selling-days CSV.
+
+    The clean tables may be read from stored files or from a database (``read_jdbc``).
+    Returns a row for each stored report: its row count and the sum of its measure, which is
+    the number of new customers, selling days or the ranked amounts."""
+    spark = sales.sparkSession
+    named = name_sales(sales, distributors)
+    write_parquet(customers.new_customer_months(sales, distributors), f"{output_dir}/new_customer_months")
+    matrix = customers.new_customers_matrix(spark.read.parquet(f"{output_dir}/new_customer_months"))
+    matrix = _store(spark, matrix, output_dir, "new_customers", database)
+    days = _store(spark, activity.selling_days(named), output_dir, "selling_days", database)
+    write_selling_days_csv(days, f"{output_dir}/selling_days_csv")
+    months = [F.col(c) for c in matrix.columns if c not in ("distributor_name", "customer_id")]
+    measured = {"new_customers": (matrix, sum(months, F.lit(0))), "selling_days": (days, F.col("selling_days"))}
+    amounts = _stored_months(spark, named, output_dir)
+    for grain, table in (("month", "top_sellers_monthly"), ("quarter", "top_sellers_quarterly"), ("year", "top_sellers_annual")):
+        measured[table] = _store(spark, rankings.top_sellers(amounts, grain), output_dir, table, database), F.col("total_amount")
+    totals = [
+        stored.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(exact_sum(measure), F.lit(0.0)).alias("measure_total")).select(
+            F.lit(table).alias("report"), "row_count", "measure_total"
+        )
+        for table, (stored, measure) in measured.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def refresh_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None, database: Database | None = None) -> DataFrame:
+    """Store the clean tables, then rebuild every report from them."""
+    out, sales, distributors = _clean_from(spark, source_dir, output_dir, "refresh_reports")
+    return rebuild_reports(sales, distributors, out, database)
+
+
 def full_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -252,34 +304,12 @@ def full_refresh(
     Outputs: the clean tables (Parquet), the new-customer matrix (Parquet), the
     selling-days report (CSV), and with a ``database`` its seven tables.
     """
-    out = _output_dir(spark, output_dir, "full_refresh")
-
-    sales, distributors = store_clean_tables(spark, source_dir, out)
-    named = name_sales(sales, distributors)
-    months = _stored_months(spark, named, out)
-
-    write_parquet(customers.new_customer_months(sales, distributors), f"{out}/new_customer_months")
-    new_months = spark.read.parquet(f"{out}/new_customer_months")
-    matrix = customers.new_customers_matrix(new_months)
-    write_parquet(matrix, f"{out}/new_customers")
-
-    days = activity.selling_days(named)
-    write_parquet(days, f"{out}/selling_days")
-    days = spark.read.parquet(f"{out}/selling_days")
-    write_selling_days_csv(days, f"{out}/selling_days_csv")
-
-    for grain, table in (("month", "top_sellers_monthly"), ("quarter", "top_sellers_quarterly"), ("year", "top_sellers_annual")):
-        write_parquet(rankings.top_sellers(months, grain), f"{out}/{table}")
-
-    profile = profiling.data_profile(sales, distributors)
-    write_parquet(profile.date_range, f"{out}/data_profile")
-
-    counts = []
-    for table in REFRESH_OUTPUTS:
-        stored = spark.read.parquet(f"{out}/{table}")
-        if database:
-            write_jdbc(stored, database.options(table))
-        counts.append((table, stored.count()))
+    out, sales, distributors = _clean_from(spark, source_dir, output_dir, "full_refresh")
+    if database:
+        write_jdbc(sales, database.options("sales"))
+        write_jdbc(distributors, database.options("distributors"))
+    rebuild_reports(sales, distributors, out, database)
+    write_parquet(profiling.data_profile(sales, distributors).date_range, f"{out}/data_profile")
+    counts = [(table, spark.read.parquet(f"{out}/{table}").count()) for table in REFRESH_OUTPUTS]
     schema = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
-

@@ -8,8 +8,10 @@ selects are read, since Parquet scans prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.schemas import DISTRIBUTOR_TEXT_SCHEMA, SALES_TEXT_SCHEMA
+from salescope.workspace import stored
 
 SALE_FEED = "sale_feed"
 FEED_LINES = "feed_lines"
@@ -40,11 +42,40 @@ def read_distributor_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, DISTRIBUTOR_FEED)
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = ";", header: bool = True) -> DataFrame:
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of all delimited files under a folder, with the columns of
+    ``read_feed_lines``.
+
+    Only a line feed ends a line. Each file's first line is its header and is left out,
+    whatever it says; a CSV reader would take the first line that isn't blank. The others
+    are numbered from 2 on, with gaps. The lines are stored once, so that finding the
+    headers and leaving them out see the same numbers."""
+    lines = stored(
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            (F.col("_metadata.file_block_start") == 0).alias("begins"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+        ),
+        "file_lines",
+    )
+    headers = lines.where("begins").groupBy("file_name").agg(F.min("place").alias("place")).select("place")
+    return lines.join(headers, "place", "left_anti").select(
+        "file_name", (F.col("place") + 2).alias("line_no"), "line", "received_at"
+    )
+
+
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = ";", header: bool = True, **options) -> DataFrame:
     """A delimited file read against a declared schema; columns bind by position and
-    header text is ignored. Bad fields become NULL and their rows are kept."""
+    header text is ignored. Bad fields become NULL and their rows are kept. ``options`` are
+    further options of Spark's CSV reader."""
     return (
-        spark.read.option("header", header)
+        spark.read.options(**options)
+        .option("header", header)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
@@ -59,5 +90,6 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 
 
 def read_distributors_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """A distributor master file, as two text fields ready for cleaning."""
-    return read_delimited(spark, path, DISTRIBUTOR_TEXT_SCHEMA, sep=sep)
+    """A distributor master file, as two text fields ready for cleaning. A quoted value may
+    hold line ends, and quotes written twice."""
+    return read_delimited(spark, path, DISTRIBUTOR_TEXT_SCHEMA, sep=sep, multiLine=True, escape='"')
