@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting that removes a query's shuffle files when the query ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local mode when absent."""
@@ -40,8 +43,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
     Later steps then start from files that survive lost executors, and Spark plans them
-    with the table's true size.
+    with the table's true size. The step's shuffle files are of no more use then, so they
+    are removed at its end instead of filling the executors' disks until the job ends.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
