@@ -29,8 +29,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that an earlier line repeats, exactly or nearly."""
-    cut = remove_repeated_lines(docs).select(docs.columns)
+    """Cut lines that an earlier line repeats, exactly or nearly, and drop documents left without words by that."""
+    cut = remove_repeated_lines(docs)
+    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 

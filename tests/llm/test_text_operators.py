@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salescope.llm.backoff_lm import score_documents
 from salescope.operators.components import connected_components
 from salescope.llm.language_crf import identify_languages
@@ -187,6 +188,16 @@ def test_mix_meets_its_weights(spark):
     assert sum(weights.values()) == pytest.approx(1)
 
 
+def test_corpus_has_one_of_exact_copies(spark, scratch):
+    rng = random.Random(2)
+    words = {"aa": ["thing", "there", "with", "other", "those"], "bb": ["nicht", "schon", "über", "haben", "werden"]}
+    rows = [(i, "\n".join(" ".join(rng.choices(words[lang], k=20)) for _ in range(3)), lang, "s") for i in range(30) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(100 + i, rows[4][1] + "\n \n" * (i % 2), "aa", "s") for i in range(6)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(0, "never seen words")], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(30))
+
+
 def test_url_verdicts(spark):
     link = '<a href="https://bad.example/x">'
     pages = [(0, "http://Good.org/a?b", ""), (1, "http://bad.example/x/1", ""), (2, "http://friend.net/", link), (3, "none", None), (4, None, ""), (5, "http://org", ""), (6, "http://bad.example/y", "")]
