@@ -9,9 +9,10 @@ Links are exact; only documents that cannot have a partner are left out on the w
 2. The rest is ordered by rarity. Partners share one of their rarest shingles, and sets that
    do so, directly or through others, form a cluster.
 3. Each cluster is joined in blocks. A block's sets lie in a prefix tree; a search walks it
-   with one set, counts the overlap of a shared prefix once for all sets below it, and leaves
-   a subtree when the remaining lengths cannot reach the threshold or everything in it is
-   connected to the searching set already.
+   with many sets, counts the overlap of a shared prefix once for all sets below it, and goes
+   on below with those that the remaining lengths still let reach the threshold. Every link
+   is found once and counted; tasks return counts and the links of a spanning forest, never
+   all pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from salescope.llm.wordcodes import mix, shingle_codes, word_codes
 FLUSH_SHINGLES = 2_000_000
 #: Sets of a cluster in one block.
 BLOCK_SETS = 1024
+#: Memory for the tokens of the sets that search a tree together.
+SEARCH_BYTES = 32 << 20
 
 
 def shingle_set(text: bytes | None, size: int = 5) -> np.ndarray:
@@ -125,7 +128,7 @@ class PrefixTree:
     """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
+        self.order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes()))
         self.sets, self.sizes = [sets[i] for i in self.order], sizes[self.order]
         self.lengths = np.array([len(s) for s in self.sets])
         self.root = self._node(0, len(sets), 0)
@@ -151,59 +154,82 @@ class PrefixTree:
                     cut = k + 1
         return node[6]
 
-    def search(self, has: np.ndarray, length: int, size: int, threshold: int, group: np.ndarray, mine: int) -> Iterator[int]:
-        """Positions of sets that reach the threshold with the set whose tokens are flagged
-        in ``has``, leaving out subtrees that are in group ``mine`` throughout."""
-        stack = [(self.root, 0)]
+    def search(self, sets: list[np.ndarray], sizes: np.ndarray, tokens: int, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(number of a set in the tree, numbers of those of ``sets`` that reach the threshold
+        with it), for each set in the tree that has any. Token numbers are below ``tokens``."""
+        has = np.zeros((tokens, len(sets)), bool)
+        for k, own in enumerate(sets):
+            has[own, k] = True
+        lengths, partner = np.array([len(s) for s in sets]), _needed(sizes, threshold)
+        stack = [(self.root, np.arange(len(sets)), np.zeros(len(sets), np.int64))]
         while stack:
-            node, overlap = stack.pop()
+            node, live, overlap = stack.pop()
             low, high, run, end, rest, least, _ = node
-            if (group[low:high] == mine).all():
-                continue
-            overlap += int(np.count_nonzero(has[run]))
-            most = min(overlap + rest, length)
-            if (100 + threshold) * most < threshold * (size + max(least, _needed(size, threshold))):
+            overlap = overlap + np.count_nonzero(has[run][:, live], axis=0)
+            most = np.minimum(overlap + rest, lengths[live])
+            able = (100 + threshold) * most >= threshold * (sizes[live] + np.maximum(least, partner[live]))
+            live, overlap = live[able], overlap[able]
+            if not len(live):
                 continue
             at = low
             while at < high and self.lengths[at] == end:
-                if (100 + threshold) * overlap >= threshold * (size + int(self.sizes[at])) and group[at] != mine:
-                    yield at
+                hits = live[(100 + threshold) * overlap >= threshold * (sizes[live] + self.sizes[at])]
+                if len(hits):
+                    yield int(self.order[at]), hits
                 at += 1
             if at < high:
-                stack.extend((child, overlap) for child in self._children(node))
+                stack.extend((child, live, overlap) for child in self._children(node))
+
 
+def tree_links(
+    sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, one: np.ndarray, two: np.ndarray, threshold: int
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Each set's number of links, and links that connect what all links connect.
 
-def tree_links(ids: list[int], sets: list[np.ndarray], sizes: np.ndarray, threshold: int) -> list[tuple[int, int]]:
-    """Links that connect what the similar pairs among ``sets`` connect."""
+    ``one`` and ``two`` number the sets on either side of the links; they are equal or have
+    nothing in common. A link with a set counts once for each of its copies.
+    """
     tokens, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(tokens), np.uint32)
     rank[np.lexsort((tokens, -counts))] = np.arange(len(tokens), dtype=np.uint32)
+    shared = int(np.count_nonzero(counts > 1))  # the others come last and overlap with nothing
     cuts = np.cumsum([0, *(len(s) for s in sets)])
-    dense = [np.sort(rank[where[a:b]]) for a, b in zip(cuts, cuts[1:])]
-    tree = PrefixTree(dense, sizes)
-    group, has, links = np.arange(len(ids)), np.zeros(len(tokens), bool), []
-    for q, (own, size) in enumerate(zip(tree.sets, tree.sizes)):
-        has[own] = True
-        for hit in tree.search(has, len(own), int(size), threshold, group, int(group[q])):
-            if group[hit] != group[q]:
-                links.append((ids[tree.order[q]], ids[tree.order[hit]]))
-                group[group == group[hit]] = group[q]
-        has[own] = False
-    return links
+    dense = [np.sort(r[r < shared]) for r in (rank[where[a:b]] for a, b in zip(cuts, cuts[1:]))]
+    tree, within = PrefixTree([dense[k] for k in one], sizes[one]), np.array_equal(one, two)
+    links, group, forest = np.zeros(len(sets), np.int64), np.arange(len(sets)), []
+    width = max(1, SEARCH_BYTES // max(1, shared))
+    for some in (two[k : k + width] for k in range(0, len(two), width)):
+        for found, hits in tree.search([dense[k] for k in some], sizes[some], shared, threshold):
+            own, hits = one[found], some[hits]
+            hits = hits[hits != own]
+            links[own] += copies[hits].sum()
+            if not within:  # else the other set is found in the tree as well
+                links[hits] += copies[own]
+            while len(hits := hits[group[hits] != group[own]]):
+                forest.append((int(own), int(hits[0])))
+                group[group == group[hits[0]]] = group[own]
+    return links, forest
 
 
 def _join_block(table: pa.Table, threshold: int) -> pa.Table:
-    sets = [np.frombuffer(c, np.uint64) for c in table["codes"].to_pylist()]
-    links = tree_links(table["doc"].to_pylist(), sets, table["n"].to_numpy(), threshold)
-    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+    """(a, b, links): each set's number of links (b null), and forest links."""
+    ids, sizes, copies, block = (table[c].to_numpy() for c in ("doc", "n", "copies", "block"))
+    one, two = (np.flatnonzero(block == table[c][0].as_py()) for c in ("i", "j"))
+    links, forest = np.zeros(len(ids), np.int64), []
+    if len(one) and len(two):
+        sets = [np.frombuffer(c, np.uint64) for c in table["codes"].to_pylist()]
+        links, forest = tree_links(sets, sizes, copies, one, two, threshold)
+    some = np.flatnonzero(links)
+    a, b = [*ids[some], *(ids[x] for x, _ in forest)], [*[None] * len(some), *(ids[y] for _, y in forest)]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array([*links[some], *[0] * len(forest)], pa.int64())})
 
 
 def similar_documents(docs: DataFrame, threshold: int = 75, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+    """(doc_id, n_shingles, n_links, component_id) for every document.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored. Documents link when
-    100 * intersection >= threshold * union; component_id is the smallest doc_id reachable
-    by links. A text of fewer than ``size`` words is one shingle; a null text or one without
+    100 * intersection >= threshold * union; n_links counts the others linked directly, and
+    component_id is the smallest doc_id reachable by links. A text of fewer than ``size`` words is one shingle; a null text or one without
     words has none and stays alone. Repeated rows give repeated result rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -211,7 +237,9 @@ def similar_documents(docs: DataFrame, threshold: int = 75, size: int = 5) -> Da
         texts.mapInArrow(lambda it: _describe(it, size), "doc_id long, n_shingles long, set_id long"), "ngram_sets"
     )
     sets = stored(
-        described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n")),
+        described.where("set_id is not null")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")),
         "ngram_sets",
     )
     shards = max(8, math.ceil(described.count() / 1024))
@@ -224,17 +252,17 @@ def similar_documents(docs: DataFrame, threshold: int = 75, size: int = 5) -> Da
         .agg(F.sum("shared").alias("shared"))
     )
     enough = F.greatest(F.lit(1), F.floor(F.greatest(F.lit(1), F.floor(F.col("n") / 8)) * threshold / 100))
-    hopeful = stored(sets.join(counts, "set_id").where(F.col("shared") >= enough).select("doc", "n"), "ngram_hopeful")
+    hopeful = stored(sets.join(counts, "set_id").where(F.col("shared") >= enough).select("doc", "n", "copies"), "ngram_hopeful")
 
     def codes_of(batches):
         for b in batches:
             codes = [shingle_set(t, size).tobytes() for t in b["text"].to_pylist()]
-            yield pa.record_batch({"doc": b["doc"], "n": b["n"], "codes": pa.array(codes, pa.binary())})
+            yield pa.record_batch({"doc": b["doc"], "n": b["n"], "copies": b["copies"], "codes": pa.array(codes, pa.binary())})
 
     kept = stored(
         texts.join(hopeful.hint("merge"), texts.doc_id == hopeful.doc)
-        .select("doc", "n", "text")
-        .mapInArrow(codes_of, "doc long, n long, codes binary")
+        .select("doc", "n", "copies", "text")
+        .mapInArrow(codes_of, "doc long, n long, copies long, codes binary")
         .dropDuplicates(["doc"]),
         "ngram_hopeful",
     )
@@ -274,11 +302,19 @@ def similar_documents(docs: DataFrame, threshold: int = 75, size: int = 5) -> Da
         .join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc", "n", "codes")
+        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc", "n", "copies", "codes")
+    )
+    found = stored(
+        spread.groupBy("component", "i", "j").applyInArrow(lambda t: _join_block(t, threshold), "a long, b long, links long"), "ngram_links"
     )
-    links = spread.groupBy("component", "i", "j").applyInArrow(lambda t: _join_block(t, threshold), "a long, b long")
-    found = stored(connected_components(links), "ngram_links")
+    linked = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
+    components = connected_components(found.where("b is not null").select("a", "b"))
     owners = stored(
-        sets.join(found, sets.doc == found.node, "left").select("set_id", F.coalesce("component", "doc").alias("component")), "ngram_links"
+        sets.join(linked, F.col("doc") == F.col("a"), "left")
+        .join(components, F.col("doc") == F.col("node"), "left")
+        .select("set_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "doc").alias("component")),
+        "ngram_links",
+    )
+    return described.join(owners, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "doc_id").alias("component_id")
     )
-    return described.join(owners, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from salescope.llm import ngram_join
 from salescope.llm.backoff_lm import score_documents
 from salescope.operators.components import connected_components
 from salescope.llm.language_crf import identify_languages
@@ -69,11 +70,14 @@ def alike(a, b) -> bool:
     return bool(a and b) and 100 * len(a & b) >= 75 * len(a | b)
 
 
-def test_similar_documents(docs):
+@pytest.mark.parametrize("block_sets", [1024, 3])
+def test_similar_documents(docs, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
     sets = shingle_sets(texts())
-    expected = components(range(len(sets)), [(a, b) for a, b in combinations(range(len(sets)), 2) if alike(sets[a], sets[b])])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect()}
-    assert got == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if alike(sets[a], sets[b])]
+    expected = components(range(len(sets)), links)
+    got = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in similar_documents(docs).collect()}
+    assert got == {i: (len(s), sum(i in pair for pair in links), expected[i]) for i, s in enumerate(sets)}
 
 
 def test_repeated_lines(docs):
