@@ -76,7 +76,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one already has, and a digest of the rest."""
-    return remove_repeats(table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

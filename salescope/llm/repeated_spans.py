@@ -17,7 +17,6 @@ hot passage nor a large group of copies ends up in one task.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,9 +36,7 @@ FLUSH_BYTES = 24 << 20
 
 _RANKS = "shard long, block long, seeds binary, codes binary, owners binary, docs binary"
 _FIRST = "block long, codes binary, firsts binary"
-_RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
-)
+_SPANS = pa.list_(pa.field("element", pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
 
 def _pair(ranks: np.ndarray, apart: int) -> np.ndarray:
@@ -191,18 +188,19 @@ def removed(text: bytes, doc: int, known: _Known) -> np.ndarray:
 
 
 def _cut(texts: pa.Table, told: pa.Table) -> pa.Table:
-    known, out = _Known(told), []
+    known, kept, spans = _Known(told), [], []
     for doc, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist()):
         text = text or b""
         gone = removed(text, doc, known)
-        kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-        spans = int(np.count_nonzero(gone & ~np.append(False, gone[:-1])[: len(gone)]))
-        out.append((doc, len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
-    return pa.table([pa.array([r[k] for r in out], f.type) for k, f in enumerate(_RESULT)], schema=_RESULT)
+        kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+        spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
+    return pa.table({"doc_id": texts["doc_id"], "kept": pa.array(kept, pa.binary()), "removed": pa.array(spans, _SPANS)})
 
 
 def remove_repeats(docs: DataFrame, block_docs: int = 1024) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document.
+    """(doc_id, kept, removed) for every document: the bytes left of its text, and the spans
+    (start, end) cut from it, in bytes of the UTF-8 text, with end after the last byte.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored. A byte goes when a
     50-byte string that covers it also starts in a document with a smaller doc_id; strings
@@ -220,5 +218,5 @@ def remove_repeats(docs: DataFrame, block_docs: int = 1024) -> DataFrame:
     open_strings = by_block.cogroup(seen.groupBy("block")).applyInArrow(lambda t, k: _open_strings(t, k, shards), _RANKS)
     exact = stored(open_strings.groupBy("shard").applyInArrow(_firsts, _FIRST), "repeats")
     return by_block.cogroup(seen.unionByName(exact).groupBy("block")).applyInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        _cut, "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
     )

@@ -19,6 +19,7 @@ from salescope.llm.line_dedup import remove_repeated_lines
 from salescope.llm.link_trust import judge_urls
 from salescope.llm.ngram_join import similar_documents
 from salescope.llm.phrase_index import contamination
+from salescope.llm.queries import repeated_passages
 from salescope.llm.repeated_spans import remove_repeats
 from salescope.llm.source_mix import mix_sources
 from salescope.llm.vector_links import similar_vectors
@@ -95,16 +96,21 @@ def test_repeated_lines(docs):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
-def test_repeated_spans(docs):
+def test_repeated_spans(spark, docs, scratch):
     seen: set[bytes] = set()
-    expected = {}
+    expected, parts = {}, {}
     for i, text in enumerate(texts()):
         data = (text or "").encode()
         own = [data[k : k + 50] for k in range(len(data) - 49)]
         gone = {k + j for k, span in enumerate(own) if span in seen for j in range(50)}
         seen.update(own)
         expected[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(bytes(c for k, c in enumerate(data) if k not in gone)).hexdigest())
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs, block_docs=7).collect()}
+        spans = list(zip(sorted(k for k in gone if k - 1 not in gone), sorted(k + 1 for k in gone if k + 1 not in gone)))
+        parts[i] = (bytes(c for k, c in enumerate(data) if k not in gone), spans)
+    got = {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in remove_repeats(docs, block_docs=7).collect()}
+    assert got == parts
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_passages(spark, scratch).collect()}
     assert got == expected
 
 
