@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.article_text import extract_articles
 from salescope.llm.backoff_lm import score_documents
 from salescope.llm.language_crf import identify_languages
 from salescope.llm.line_dedup import remove_repeated_lines
@@ -100,3 +101,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier line repeats."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    return extract_articles(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
