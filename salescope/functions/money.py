@@ -2,36 +2,93 @@
 
 Measures are kept as doubles in the clean table, as delivered. Adding doubles depends on
 the order of the additions, which can move a total across a half cent or leave a
-cancelled day just above zero. Sums therefore run in a decimal type: casting a double to
+cancelled day just above zero. Sums therefore run in decimal types: casting a double to
 a decimal takes its shortest decimal form, so a value read from ``12.50`` adds as exactly
-``12.5``. A group with a value that the decimal type cannot hold whole, or whose total
-outgrows it, is added as doubles instead, so no delivered value stops or loses a report.
+``12.5``.
+
+A sum is kept in parts: whole units and the fractions of units, each with room for every
+sum of such parts. Parts of the same rows are equal however the rows were grouped, so jobs
+that add up batch by batch, or month by month, store parts and turn them into a double only
+in a final column. Values below ten million with up to four decimals, which is nearly all
+money, add as long integers, several times faster than as decimals. A value of 10^28 or
+more, or with more than 20 decimals, fits no part whole; such values are added as doubles in a
+part of their own and don't touch the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.columns import as_column
 
-# Decimal type used for exact sums: 12 fractional digits, 26 integer digits.
-SUM_TYPE = T.DecimalType(38, 12)
+#: Values below the first bound add as long integers if they have four decimals at most. Values
+#: below the second one are split into units and fractions; doubles beyond it are whole anyway.
+SHORT_BELOW, SPLIT_BELOW = 1e7, 1e17
+PARTS = ("units", "steps", "whole", "fraction", "beyond")
+
 
+def sum_parts(c) -> Column:
+    """Aggregate: the exact sum of a double column in parts, to be stored and merged.
 
-def _total(c, finish) -> Column:
+    units and steps, of a ten-thousandth, are those of short values; whole and fraction those
+    of other values that a decimal type holds."""
     value = as_column(c).cast("double")
-    exact = value.try_cast(SUM_TYPE)
-    held = F.bool_and(exact.cast("double").eqNullSafe(value))
-    return F.coalesce(F.when(held, finish(F.try_sum(exact)).cast("double")), finish(F.sum(value)))
+    low = F.when(F.abs(value) < SHORT_BELOW, value)
+    steps, units = F.rint(low * 10_000).cast("bigint"), low.cast("bigint")
+    short = F.coalesce(steps / F.lit(10_000.0) == value, F.lit(False))
+    other = F.when(~short, value)
+    split = F.when(F.abs(other) < SPLIT_BELOW, other.try_cast(T.DecimalType(38, 20)))
+    split = F.when(split.cast("double") == other, split)
+    whole = F.when(split.isNotNull(), other.try_cast("bigint").cast(T.DecimalType(28, 0))).when(F.abs(other) >= SPLIT_BELOW, other.try_cast(T.DecimalType(28, 0)))
+    return F.struct(
+        F.sum(F.when(short, units)).alias("units"),
+        F.sum(F.when(short, steps - units * 10_000)).alias("steps"),
+        F.sum(whole).alias("whole"),
+        F.sum((split % 1).cast(T.DecimalType(28, 20))).alias("fraction"),
+        F.sum(F.when(whole.isNull(), other)).alias("beyond"),
+    )
+
+
+def merge_parts(c) -> Column:
+    """Aggregate: the sum of sums stored in parts, in parts again."""
+    parts = as_column(c)
+    return F.struct(*(F.sum(parts[name]).alias(name) for name in PARTS))
+
+
+def _total(parts: Column, finish) -> Column:
+    """The parts together. Decimal types are chosen so that no addition rounds."""
+    units, steps, whole, fraction, beyond = (parts[name] for name in PARTS)
+    zero = F.lit(0)
+    ones = F.coalesce(units, zero).cast(T.DecimalType(19, 0)) + F.coalesce(whole, zero).cast(T.DecimalType(38, 0))
+    parts_of_one = (F.coalesce(steps, zero).cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(16, 4)) + F.coalesce(
+        fraction, zero
+    ).cast(T.DecimalType(32, 20))
+    narrow = ones.try_cast(T.DecimalType(17, 0)) + parts_of_one
+    exact = F.coalesce(finish(narrow).cast("double"), ones.cast("double") + parts_of_one.cast("double"))
+    exact = F.when(units.isNotNull() | whole.isNotNull(), exact)
+    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
+
+
+def parts_total(parts) -> Column:
+    """A sum in parts as a double, not rounded; NULL when there was no value."""
+    return _total(as_column(parts), lambda total: total)
 
 
 def exact_sum(c) -> Column:
     """Exact sum as a double, not rounded; NULLs skipped, NULL when every value is NULL."""
-    return _total(c, lambda total: total)
+    return parts_total(sum_parts(c))
 
 
 def rounded_sum(c, places: int = 2) -> Column:
     """Exact sum rounded to ``places`` with halves away from zero, as a double."""
-    return _total(c, lambda total: F.round(total, places))
+    return _total(sum_parts(c), lambda total: F.round(total, places))
+
+
+def rounded_total(df: DataFrame, column: str, places: int = 2) -> Column:
+    """``rounded_sum`` of a column of ``df`` that holds either values or sums in parts."""
+    in_parts = isinstance(df.schema[column].dataType, T.StructType)
+    return _total((merge_parts if in_parts else sum_parts)(column), lambda total: F.round(total, places))

@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import days_in_month, month_label, month_start
-from salescope.functions.money import exact_sum
-
-
-def _daily_decimal_totals(sales: DataFrame, keys: list[str]) -> DataFrame:
-    return sales.groupBy(*keys, "sale_date").agg(
-        exact_sum("quantity").alias("net_quantity"),
-        exact_sum("amount").alias("net_amount"),
-    )
+from salescope.functions.money import exact_sum, merge_parts, parts_total, sum_parts
 
 
 def _sells(net_quantity: Column, net_amount: Column) -> Column:
@@ -30,17 +23,23 @@ def _sells(net_quantity: Column, net_amount: Column) -> Column:
 
 def daily_totals(sales: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """Exact net quantity and amount per (keys, sale_date), as doubles, not rounded."""
-    return _daily_decimal_totals(sales, keys).select(
-        *keys,
-        "sale_date",
-        F.col("net_quantity").cast("double").alias("net_quantity"),
-        F.col("net_amount").cast("double").alias("net_amount"),
-    )
+    return sales.groupBy(*keys, "sale_date").agg(exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount"))
+
+
+def daily_parts(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Net quantity and amount per ``keys`` in parts, for jobs that go on adding to them."""
+    return sales.groupBy(*keys).agg(sum_parts("quantity").alias("net_quantity"), sum_parts("amount").alias("net_amount"))
+
+
+def merged_daily_totals(parts: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
+    """``daily_totals`` from any number of ``daily_parts`` of different sales."""
+    totals = [parts_total(merge_parts(name)).alias(name) for name in ("net_quantity", "net_amount")]
+    return parts.groupBy(*keys, "sale_date").agg(*totals)
 
 
 def active_days(sales: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """The (keys, sale_date) rows whose net quantity or net amount is positive."""
-    daily = _daily_decimal_totals(sales, keys)
+    daily = daily_totals(sales, keys)
     return daily.where(_sells(F.col("net_quantity"), F.col("net_amount"))).select(*keys, "sale_date")
 
 
@@ -55,17 +54,17 @@ def selling_days(
     whose first key is NULL (sales of unknown distributors) reports 0 selling days, which
     is how the name-based report has always shown them.
     """
-    return selling_days_from_daily(_daily_decimal_totals(sales, keys), keys, count_unmatched)
+    return selling_days_from_daily(daily_totals(sales, keys), keys, count_unmatched)
 
 
 def selling_days_from_daily(
-    daily_totals: DataFrame,
+    daily: DataFrame,
     keys: list[str] = ["distributor_name"],
     count_unmatched: bool = False,
 ) -> DataFrame:
     """The selling-days report from exact daily net totals (``net_quantity`` and
     ``net_amount`` per keys and sale_date), as kept by incremental and streaming jobs."""
-    daily = daily_totals.select(
+    daily = daily.select(
         *keys,
         month_start("sale_date").alias("month"),
         _sells(F.col("net_quantity"), F.col("net_amount")).alias("sells"),
@@ -87,13 +86,13 @@ def selling_days_from_daily(
 def monthly_totals(sales: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """Exact net quantity and amount, row count and distinct customers per (keys, month)."""
     per_customer = sales.groupBy(*keys, month_start("sale_date").alias("month"), "customer_id").agg(
-        exact_sum("quantity").alias("q"),
-        exact_sum("amount").alias("a"),
+        sum_parts("quantity").alias("q"),
+        sum_parts("amount").alias("a"),
         F.count(F.lit(1)).alias("n"),
     )
     return per_customer.groupBy(*keys, "month").agg(
-        F.sum("q").cast("double").alias("net_quantity"),
-        F.sum("a").cast("double").alias("net_amount"),
+        parts_total(merge_parts("q")).alias("net_quantity"),
+        parts_total(merge_parts("a")).alias("net_amount"),
         F.sum("n").alias("sales_rows"),
         F.count("customer_id").alias("customers"),
     ).select(*keys, month_label("month").alias("year_month"), "net_quantity", "net_amount", "sales_rows", "customers")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import days_between, month_label, month_start
-from salescope.functions.money import exact_sum
+from salescope.functions.money import exact_sum, merge_parts, parts_total, sum_parts
 from salescope.operators.activity import active_days
 
 
@@ -35,7 +35,7 @@ def lapsed_customers(named_sales: DataFrame, last_day: Column) -> DataFrame:
     """Customers of at least two sale days at a name who have now been silent there for longer
     than between any two of them."""
     keys = ["distributor_name", "customer_id"]
-    days = named_sales.groupBy(*keys, "sale_date").agg(exact_sum("amount").alias("amount"))
+    days = named_sales.groupBy(*keys, "sale_date").agg(sum_parts("amount").alias("amount"))
     previous = F.lag("sale_date").over(Window.partitionBy(*keys).orderBy("sale_date"))
     return (
         days.withColumn("gap", days_between(previous, "sale_date"))
@@ -44,7 +44,7 @@ def lapsed_customers(named_sales: DataFrame, last_day: Column) -> DataFrame:
             F.max("sale_date").alias("last_sale_date"),
             F.max("gap").alias("longest_gap_days"),
             F.count("*").alias("sale_days"),
-            exact_sum("amount").alias("net_amount"),
+            parts_total(merge_parts("amount")).alias("net_amount"),
         )
         .withColumn("silent_days", days_between("last_sale_date", last_day))
         .where("silent_days > longest_gap_days")

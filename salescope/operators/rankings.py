@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.money import exact_sum, rounded_sum
+from salescope.functions.money import rounded_sum, rounded_total, sum_parts
 
 # Period columns of each grain. Month and quarter of year pool all years.
 GRAIN_PERIODS = {
@@ -33,8 +33,9 @@ def period_names(grain: str) -> list[str]:
 
 
 def period_totals(named_sales: DataFrame, grain: str, keys: list[str] = ["distributor_name", "seller_name"]) -> DataFrame:
-    """Rounded exact amount per (period, keys); NULL names and sellers form groups."""
-    return named_sales.groupBy(*period_columns(grain), *keys).agg(rounded_sum("amount").alias("total_amount"))
+    """Rounded exact amount per (period, keys); NULL names and sellers form groups. Amounts are
+    values or sums in parts."""
+    return named_sales.groupBy(*period_columns(grain), *keys).agg(rounded_total(named_sales, "amount").alias("total_amount"))
 
 
 def seller_order(extra: list[str] = ["seller_name", "distributor_name"]) -> list[Column]:
@@ -65,11 +66,11 @@ def top_sellers(named_sales: DataFrame, grain: str, n: int = 10, per_distributor
 
 
 def seller_month_amounts(named_sales: DataFrame) -> DataFrame:
-    """One row per (name, seller, month) with the exact amount, dated the first of the
+    """One row per (name, seller, month) with the exact amount in parts, dated the first of the
     month. It stands in for the sales in every ranking by month or longer, which then all
     start from one sum over the sales."""
     return named_sales.groupBy("distributor_name", "seller_name", F.trunc("sale_date", "month").alias("sale_date")).agg(
-        exact_sum("amount").alias("amount")
+        sum_parts("amount").alias("amount")
     )
 
 

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_label
-from salescope.functions.money import exact_sum
 from salescope.operators import activity
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.enrich import name_sales
@@ -179,9 +178,7 @@ class IncrementalStore:
 
     def _update_selling_days(self, added: DataFrame, batch: int, commit: str, months: list[str]) -> None:
         deltas = (
-            name_sales(added, self.distributors)
-            .groupBy("distributor_name", "sale_date", "sale_month")
-            .agg(exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount"))
+            activity.daily_parts(name_sales(added, self.distributors), ["distributor_name", "sale_date", "sale_month"])
             .withColumn(COMMIT, F.lit(commit))
         )
         deltas.write.mode("append").partitionBy("sale_month").parquet(self._path("daily_totals"))
@@ -189,11 +186,8 @@ class IncrementalStore:
         committed = daily_log.where(F.col(COMMIT) == commit).unionByName(
             daily_log.join(self.ledger().select(COMMIT), COMMIT, "left_semi")
         )
-        daily = committed.groupBy("distributor_name", "sale_date").agg(
-            F.sum("net_quantity").alias("net_quantity"), F.sum("net_amount").alias("net_amount")
-        )
         touched = deltas.select("distributor_name", month_label("sale_date").alias("year_month")).distinct()
-        report = activity.selling_days_from_daily(daily)
+        report = activity.selling_days_from_daily(activity.merged_daily_totals(committed))
         changed = report.join(
             touched,
             report.year_month.eqNullSafe(touched.year_month) & report.distributor_name.eqNullSafe(touched.distributor_name),

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.calendar import month_start
-from salescope.functions.money import exact_sum
+from salescope.functions.money import exact_sum, rounded_total, sum_parts
 from salescope.operators import activity, rankings
 from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
@@ -117,9 +117,7 @@ def selling_days_batch_writer(spark: SparkSession, distributors: DataFrame, stat
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         deltas = (
-            name_sales(batch, distributors)
-            .groupBy("distributor_name", "sale_date")
-            .agg(exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount"))
+            activity.daily_parts(name_sales(batch, distributors), ["distributor_name", "sale_date"])
             .withColumn("month", month_start("sale_date").cast("string"))
         )
         deltas = deltas.persist()
@@ -129,10 +127,7 @@ def selling_days_batch_writer(spark: SparkSession, distributors: DataFrame, stat
             log = distinct_batches(
                 read_log(spark, daily_log).where(F.col("month").isin(months)), ["distributor_name", "sale_date"]
             )
-            daily = log.groupBy("distributor_name", "sale_date").agg(
-                F.sum("net_quantity").alias("net_quantity"), F.sum("net_amount").alias("net_amount")
-            )
-            append_batch(activity.selling_days_from_daily(daily), report_log, batch_id)
+            append_batch(activity.selling_days_from_daily(activity.merged_daily_totals(log)), report_log, batch_id)
         deltas.unpersist()
 
     return apply
@@ -155,7 +150,7 @@ def top_sellers_annual_batch_writer(spark: SparkSession, distributors: DataFrame
         deltas = (
             name_sales(batch, distributors)
             .groupBy(F.year("sale_date").alias("year"), "distributor_name", "seller_name")
-            .agg(exact_sum("amount").alias("amount"))
+            .agg(sum_parts("amount").alias("amount"))
         ).persist()
         years = _touched(deltas, "year")
         if years:
@@ -165,7 +160,7 @@ def top_sellers_annual_batch_writer(spark: SparkSession, distributors: DataFrame
                 ["year", "distributor_name", "seller_name"],
             )
             totals = log.groupBy("distributor_name", "year", "seller_name").agg(
-                F.round(F.sum("amount"), 2).cast("double").alias("total_amount")
+                rounded_total(log, "amount").alias("total_amount")
             )
             ranked = rankings.top_n_per_group(totals, ["year"], rankings.seller_order(), n)
             append_batch(
