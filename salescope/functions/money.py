@@ -6,71 +6,63 @@ cancelled day just above zero. Sums therefore run in decimal types: casting a do
 a decimal takes its shortest decimal form, so a value read from ``12.50`` adds as exactly
 ``12.5``.
 
-A sum is kept in parts: whole units and the fractions of units, each with room for every
-sum of such parts. Parts of the same rows are equal however the rows were grouped, so jobs
-that add up batch by batch, or month by month, store parts and turn them into a double only
-in a final column. Values below ten million with up to four decimals, which is nearly all
-money, add as long integers, several times faster than as decimals. A value of 10^28 or
-more, or with more than 20 decimals, fits no part whole; such values are added as doubles in a
-part of their own and don't touch the others.
+A sum is kept in parts, by the size and the decimals of the values in them, and each part has
+room for any number of such values. Parts of the same rows are equal however the rows were
+grouped, so jobs that add up batch by batch, or month by month, store parts and turn them into
+a double only in a final column. Values below ten million with up to four decimals, which is
+nearly all money, add as long integers, several times faster than as decimals. A value of
+10^19 or more, or with more than 20 decimals, fits no part whole; such values are added as
+doubles in a part of their own and don't touch the others.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.columns import as_column
 
-#: Values below the first bound add as long integers if they have four decimals at most. Values
-#: below the second one are split into units and fractions; doubles beyond it are whole anyway.
-SHORT_BELOW, SPLIT_BELOW = 1e7, 1e17
-PARTS = ("units", "steps", "whole", "fraction", "beyond")
+#: Values below the first bound add as long integers if they have four decimals at most, others
+#: below the second one with 20 decimals, and those below the third with as many as doubles have.
+SHORT_BELOW, FINE_BELOW, LARGE_BELOW = 1e7, 1e8, 1e19
+FINE, LARGE = T.DecimalType(28, 20), T.DecimalType(28, 9)
+PARTS = ("units", "steps", "fine", "large", "beyond")
 
 
 def sum_parts(c) -> Column:
-    """Aggregate: the exact sum of a double column in parts, to be stored and merged.
-
-    units and steps, of a ten-thousandth, are those of short values; whole and fraction those
-    of other values that a decimal type holds."""
+    """Aggregate: the exact sum of a double column in parts, to be stored and merged. units and
+    steps, of a ten-thousandth, are those of values that add as long integers."""
     value = as_column(c).cast("double")
-    low = F.when(F.abs(value) < SHORT_BELOW, value)
-    steps, units = F.rint(low * 10_000).cast("bigint"), low.cast("bigint")
-    short = F.coalesce(steps / F.lit(10_000.0) == value, F.lit(False))
-    other = F.when(~short, value)
-    split = F.when(F.abs(other) < SPLIT_BELOW, other.try_cast(T.DecimalType(38, 20)))
-    split = F.when(split.cast("double") == other, split)
-    whole = F.when(split.isNotNull(), other.try_cast("bigint").cast(T.DecimalType(28, 0))).when(F.abs(other) >= SPLIT_BELOW, other.try_cast(T.DecimalType(28, 0)))
+    size, steps = F.abs(value), F.rint(value * 10_000)
+    short = (size < SHORT_BELOW) & (steps / 10_000 == value)
+    fine = F.when(~short & (size < FINE_BELOW), value.try_cast(FINE))
     return F.struct(
-        F.sum(F.when(short, units)).alias("units"),
-        F.sum(F.when(short, steps - units * 10_000)).alias("steps"),
-        F.sum(whole).alias("whole"),
-        F.sum((split % 1).cast(T.DecimalType(28, 20))).alias("fraction"),
-        F.sum(F.when(whole.isNull(), other)).alias("beyond"),
+        F.sum(F.when(short, value.try_cast("bigint"))).alias("units"),
+        F.sum(F.when(short, (steps % 10_000).cast("bigint"))).alias("steps"),
+        F.sum(fine).alias("fine"),
+        F.sum(F.when((size >= FINE_BELOW) & (size < LARGE_BELOW), value.try_cast(LARGE))).alias("large"),
+        F.sum(F.when(size >= LARGE_BELOW, value).when(fine.cast("double") != value, value - fine.cast("double"))).alias("beyond"),
     )
 
 
-def merge_parts(c) -> Column:
-    """Aggregate: the sum of sums stored in parts, in parts again."""
-    parts = as_column(c)
-    return F.struct(*(F.sum(parts[name]).alias(name) for name in PARTS))
+def merge_parts(c, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of sums stored in parts, in parts again, or their running sum over a
+    window."""
+    sums = {name: F.sum(as_column(c)[name]) for name in PARTS}
+    return F.struct(*((total if window is None else total.over(window)).alias(name) for name, total in sums.items()))
 
 
 def _total(parts: Column, finish) -> Column:
     """The parts together. Decimal types are chosen so that no addition rounds."""
-    units, steps, whole, fraction, beyond = (parts[name] for name in PARTS)
-    zero = F.lit(0)
-    ones = F.coalesce(units, zero).cast(T.DecimalType(19, 0)) + F.coalesce(whole, zero).cast(T.DecimalType(38, 0))
-    parts_of_one = (F.coalesce(steps, zero).cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(16, 4)) + F.coalesce(
-        fraction, zero
-    ).cast(T.DecimalType(32, 20))
-    narrow = ones.try_cast(T.DecimalType(17, 0)) + parts_of_one
-    exact = F.coalesce(finish(narrow).cast("double"), ones.cast("double") + parts_of_one.cast("double"))
-    exact = F.when(units.isNotNull() | whole.isNotNull(), exact)
-    return F.when(beyond.isNull(), exact).otherwise(beyond + F.coalesce(exact, F.lit(0.0)))
+    units, steps, fine, large, beyond = (F.coalesce(parts[name], F.lit(0)) for name in PARTS)
+    short = units.cast(T.DecimalType(19, 0)) + steps.cast(T.DecimalType(16, 0)) * F.lit(Decimal("0.0001"))
+    whole = (large.try_cast(T.DecimalType(27, 9)) + short).try_cast(T.DecimalType(26, 9))
+    exact = finish(whole + fine.try_cast(T.DecimalType(37, 20))).cast("double")
+    total = F.coalesce(exact, large.cast("double") + short.cast("double") + fine.cast("double")) + beyond
+    return F.when(F.coalesce(*(parts[name].cast("double") for name in PARTS)).isNotNull(), total)
 
 
 def parts_total(parts) -> Column:

@@ -16,8 +16,8 @@ from salescope.functions.calendar import days_in_month, month_label, month_start
 from salescope.functions.money import exact_sum, merge_parts, parts_total, sum_parts
 
 
-def _sells(net_quantity: Column, net_amount: Column) -> Column:
-    # A NULL comparison is not true: NULL or false does not sell.
+def sells(net_quantity: Column, net_amount: Column) -> Column:
+    """Whether a day with these net totals sells. A NULL comparison is not true."""
     return F.coalesce((net_quantity > 0) | (net_amount > 0), F.lit(False))
 
 
@@ -40,7 +40,7 @@ def merged_daily_totals(parts: DataFrame, keys: list[str] = ["distributor_name"]
 def active_days(sales: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """The (keys, sale_date) rows whose net quantity or net amount is positive."""
     daily = daily_totals(sales, keys)
-    return daily.where(_sells(F.col("net_quantity"), F.col("net_amount"))).select(*keys, "sale_date")
+    return daily.where(sells(F.col("net_quantity"), F.col("net_amount"))).select(*keys, "sale_date")
 
 
 def selling_days(
@@ -67,7 +67,7 @@ def selling_days_from_daily(
     daily = daily.select(
         *keys,
         month_start("sale_date").alias("month"),
-        _sells(F.col("net_quantity"), F.col("net_amount")).alias("sells"),
+        sells(F.col("net_quantity"), F.col("net_amount")).alias("sells"),
     )
     monthly = daily.groupBy(*keys, "month").agg(F.count_if("sells").alias("selling_days"))
     counted = F.col("selling_days")

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_close_seconds
-from salescope.operators import activity, approx, comparisons, customers, forecast, profiling, quality, rankings
+from salescope.operators import activity, approx, comparisons, customers, date_ranges, forecast, history, overlap, profiling, quality, rankings, returns
 from salescope.operators.cleaning import clean_sales, dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables, named_clean_sales, split_lines
 from salescope.sources.feeds import read_feed_lines, read_sale_feed
-from salescope.workspace import shared_dir
+from salescope.workspace import shared_dir, stored
 
 # ---------------------------------------------------------------- ingest and profile
 
@@ -145,9 +145,27 @@ def selling_days_restated(spark: SparkSession, source_dir: str, grace_days: int
     )
 
 
+def selling_days_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of the selling-days report with the time at which it was valid."""
+    _, distributors = clean_tables(spark, source_dir)
+    return history.selling_days_history(name_sales(history.dated_sales(read_sale_feed(spark, source_dir)), distributors))
+
+
+def distributor_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and selling days that each pair of distributor names has in common."""
+    named = named_clean_sales(spark, source_dir)
+    masks = stored(overlap.day_masks(activity.active_days(named.where("distributor_name is not null"))), "day_masks")
+    return overlap.distributor_overlap(named, masks)
+
+
 # ---------------------------------------------------------------- customers
 
 
+def match_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The purchases that returned units came from, and the returns that match none."""
+    return returns.match_returns(ingest_sales(spark, source_dir))
+
+
 def first_seen_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earliest sale day and row count of each customer at each distributor code."""
     return customers.first_seen(ingest_sales(spark, source_dir))
@@ -237,6 +255,20 @@ def seller_period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return rankings.seller_period_totals(months)
 
 
+def top_sellers_any_dates(spark: SparkSession, source_dir: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Top 10 pairs of each range of days, both ends included. Without ``ranges``: of the 30, 90
+    and 365 days that end with each month that has sales."""
+    named = named_clean_sales(spark, source_dir)
+    if ranges is not None:
+        wanted = spark.createDataFrame(ranges, "from_date date, to_date date")
+        longest = max(((end - start).days + 1 for start, end in ranges), default=1)
+    else:
+        months = kept_sales_rows(read_sale_feed(spark, source_dir)).select(F.last_day("sale_date").alias("to_date")).distinct()
+        longest, length = 365, F.explode(F.array(*map(F.lit, (30, 90, 365))))
+        wanted = months.withColumn("days", length).select(F.date_sub("to_date", F.col("days") - 1).alias("from_date"), "to_date")
+    return date_ranges.top_sellers_in_ranges(named, wanted, max(1, longest))
+
+
 def distributor_annual_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """All distributor names ranked by net amount within each year."""
     return rankings.distributor_annual_ranking(named_clean_sales(spark, source_dir))
