@@ -31,6 +31,11 @@ def daily_parts(sales: DataFrame, keys: list[str]) -> DataFrame:
     return sales.groupBy(*keys).agg(sum_parts("quantity").alias("net_quantity"), sum_parts("amount").alias("net_amount"))
 
 
+def merged_daily_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` from any number of ``daily_parts`` of different sales."""
+    return parts.groupBy(*keys).agg(*(merge_parts(name).alias(name) for name in ("net_quantity", "net_amount")))
+
+
 def merged_daily_totals(parts: DataFrame, keys: list[str] = ["distributor_name"]) -> DataFrame:
     """``daily_totals`` from any number of ``daily_parts`` of different sales."""
     totals = [parts_total(merge_parts(name)).alias(name) for name in ("net_quantity", "net_amount")]

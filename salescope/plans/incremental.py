@@ -20,6 +20,15 @@ Every row written in step 2 and 3 carries the commit id of its attempt, and read
 only committed ids. A stop anywhere before step 4 leaves rows no reader will see, and the
 restart redoes the batch under a new commit id, so nothing is lost or applied twice, and
 no file is ever rewritten or deleted.
+
+Each sale is stored with the arrival of its first row, so the sales and the selling-days
+report can be read as they stood after any delivery, not only at the ends of batches.
+
+Batches leave small files. After some batches, every table is written anew, without the rows
+that later ones replaced, into the folders of the next generation, and one ledger row commits
+all of them. Readers only open the newest generation in the ledger, so the number of files
+that they read stays bounded, and a stop before that row leaves the old generation in use.
+Folders of earlier generations are no longer read and may be removed.
 """
 
 from __future__ import annotations
@@ -32,22 +41,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_label
-from salescope.operators import activity
-from salescope.operators.cleaning import clean_sales
+from salescope.operators import activity, history
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_tables
-from salescope.schemas import SALES_FIELDS
+from salescope.schemas import SALES_FIELDS, SALES_SCHEMA, SELLING_DAYS_COLUMNS
 from salescope.sources.feeds import read_sale_feed
 from salescope.sources.logtable import latest_rows, log_exists
 from salescope.workspace import new_run_dir
 
 COMMIT = "commit_id"
+GENERATION = "generation"
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
         T.StructField("last_received_at", T.TimestampType()),
         T.StructField(COMMIT, T.StringType()),
         T.StructField("rows_added", T.LongType()),
+        T.StructField(GENERATION, T.IntegerType()),
     ]
 )
 
@@ -55,46 +65,60 @@ LEDGER_SCHEMA = T.StructType(
 class IncrementalStore:
     """Stored clean sales plus the reports kept current with them, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, distributors: DataFrame | None = None, reports: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, distributors: DataFrame | None = None, reports: tuple[str, ...] = (), compact_after: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.distributors = distributors
         self.reports = reports
+        self.compact_after = compact_after
         if reports and distributors is None:
             raise ValueError("maintained reports need the distributor table")
 
     # -------------------------------------------------------------- paths and reads
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _path(self, name: str, generation: int) -> str:
+        return f"{self.root}/{name}/{GENERATION}={generation}"
 
     def ledger(self) -> DataFrame:
-        path = self._path("ledger")
+        """The committed batches of the newest generation."""
+        path = f"{self.root}/ledger"
         if not log_exists(self.spark, path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(path)
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return ledger.where(F.col(GENERATION) == ledger.agg(F.max(GENERATION)).scalar())
+
+    def generation(self) -> int:
+        return self.ledger().agg(F.max(GENERATION)).first()[0] or 0
 
     def _committed(self, name: str) -> DataFrame | None:
-        path = self._path(name)
+        ledger = self.ledger()
+        path = self._path(name, self.generation())
         if not log_exists(self.spark, path):
             return None
-        ids = self.ledger().select(COMMIT)
-        return self.spark.read.parquet(path).join(ids, COMMIT, "left_semi")
+        return self.spark.read.parquet(path).join(ledger.select(COMMIT), COMMIT, "left_semi")
 
-    def sales(self) -> DataFrame:
-        """The stored clean sales: every committed row, each tuple once."""
+    def dated_sales(self) -> DataFrame:
+        """The stored clean sales, each tuple once, with the arrival of its first row."""
         stored = self._committed("sales")
         if stored is None:
-            return self.spark.createDataFrame([], clean_sales_schema())
-        return stored.select(*SALES_FIELDS)
+            return self.spark.createDataFrame([], SALES_SCHEMA).withColumn(history.VALID_FROM, F.lit(None).cast("timestamp"))
+        return stored.select(*SALES_FIELDS, history.VALID_FROM)
+
+    def sales(self, as_of: dt.datetime | None = None) -> DataFrame:
+        """The stored clean sales, as they stood at an instant if one is given."""
+        dated = self.dated_sales()
+        return dated.select(*SALES_FIELDS) if as_of is None else history.as_of(dated, F.lit(as_of))
+
+    def selling_days_history(self) -> DataFrame:
+        """The selling-days report as it stood after each delivery."""
+        return history.selling_days_history(name_sales(self.dated_sales(), self.distributors))
 
     def selling_days(self) -> DataFrame:
         """The stored selling-days table: the latest committed row per (name, month)."""
         log = self._committed("selling_days")
-        cols = ["distributor_name", "year_month", "total_days", "selling_days", "idle_days"]
         if log is None:
             return self.spark.createDataFrame([], activity_schema())
-        return latest_rows(log.withColumnRenamed("batch", "batch_id").drop(COMMIT), ["distributor_name", "year_month"]).select(*cols)
+        return _latest_report(log)
 
     def new_customer_months(self) -> DataFrame:
         """The stored long-form new-customer table: for each (code, customer) its current
@@ -145,15 +169,16 @@ class IncrementalStore:
             if lower is not None:
                 rows = rows.where(F.col("received_at") > F.lit(lower))
             self._apply_batch(rows, upper)
+            if self.ledger().count() > self.compact_after:
+                self.compact()
             lower = upper
             applied += 1
         return applied
 
     def _apply_batch(self, rows: DataFrame, upper) -> None:
-        _, last_batch = self.last_applied()
-        batch = last_batch + 1
+        batch, generation = self.last_applied()[1] + 1, self.generation()
         commit = f"{batch:08d}-{uuid.uuid4().hex[:12]}"
-        incoming = clean_sales(rows).withColumn("sale_month", _month_key("sale_date")).persist()
+        incoming = history.dated_sales(rows).withColumn("sale_month", _month_key("sale_date")).persist()
         months = [r[0] for r in incoming.select("sale_month").distinct().collect()]
         stored = self._committed("sales")
         if stored is not None and months:
@@ -164,25 +189,51 @@ class IncrementalStore:
             added = incoming
         added = added.withColumn(COMMIT, F.lit(commit)).persist()
         n_added = added.count()
-        added.write.mode("append").partitionBy("sale_month").parquet(self._path("sales"))
+        self._append(added, "sales", generation)
 
         if "selling_days" in self.reports and months:
-            self._update_selling_days(added, batch, commit, months)
+            self._update_selling_days(added, batch, commit, months, generation)
         if "new_customers" in self.reports:
-            self._update_first_seen(added, commit)
+            self._update_first_seen(added, commit, generation)
 
-        ledger_row = [(batch, upper, commit, n_added)]
-        self.spark.createDataFrame(ledger_row, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("ledger"))
+        self._commit(batch, upper, commit, n_added, generation)
         added.unpersist()
         incoming.unpersist()
 
-    def _update_selling_days(self, added: DataFrame, batch: int, commit: str, months: list[str]) -> None:
+    def _append(self, rows: DataFrame, name: str, generation: int) -> None:
+        """Append rows, by month if they have one, with few files a month."""
+        by_month = "sale_month" in rows.columns
+        writer = (rows.hint("rebalance", "sale_month") if by_month else rows).write.mode("append")
+        (writer.partitionBy("sale_month") if by_month else writer).parquet(self._path(name, generation))
+
+    def _commit(self, batch: int, upper, commit: str, n_added: int, generation: int) -> None:
+        row = self.spark.createDataFrame([(batch, upper, commit, n_added, generation)], LEDGER_SCHEMA)
+        row.coalesce(1).write.mode("append").partitionBy(GENERATION).parquet(f"{self.root}/ledger")
+
+    def compact(self) -> None:
+        """Write every table anew into the next generation, each key once."""
+        upper, batch = self.last_applied()
+        n_rows = self.ledger().agg(F.sum("rows_added")).first()[0]
+        generation, commit = self.generation() + 1, f"{batch:08d}-{uuid.uuid4().hex[:12]}"
+        tables = {name: self._committed(name) for name in ("sales", "daily_totals", "selling_days", "first_seen")}
+        newest = {
+            "sales": lambda log: log.drop(COMMIT),
+            "daily_totals": lambda log: activity.merged_daily_parts(log, ["distributor_name", "sale_date", "sale_month"]),
+            "selling_days": lambda log: _latest_report(log).withColumn("batch", F.lit(batch).cast("long")),
+            "first_seen": lambda log: log.groupBy("distributor_id", "customer_id").agg(F.min("first_sale_date").alias("first_sale_date")),
+        }
+        for name, log in tables.items():
+            if log is not None:
+                self._append(newest[name](log).withColumn(COMMIT, F.lit(commit)), name, generation)
+        self._commit(batch, upper, commit, n_rows, generation)
+
+    def _update_selling_days(self, added: DataFrame, batch: int, commit: str, months: list[int], generation: int) -> None:
         deltas = (
             activity.daily_parts(name_sales(added, self.distributors), ["distributor_name", "sale_date", "sale_month"])
             .withColumn(COMMIT, F.lit(commit))
         )
-        deltas.write.mode("append").partitionBy("sale_month").parquet(self._path("daily_totals"))
-        daily_log = self.spark.read.parquet(self._path("daily_totals")).where(F.col("sale_month").isin(months))
+        self._append(deltas, "daily_totals", generation)
+        daily_log = self.spark.read.parquet(self._path("daily_totals", generation)).where(F.col("sale_month").isin(months))
         committed = daily_log.where(F.col(COMMIT) == commit).unionByName(
             daily_log.join(self.ledger().select(COMMIT), COMMIT, "left_semi")
         )
@@ -193,11 +244,9 @@ class IncrementalStore:
             report.year_month.eqNullSafe(touched.year_month) & report.distributor_name.eqNullSafe(touched.distributor_name),
             "left_semi",
         )
-        changed.withColumns({"batch": F.lit(batch).cast("long"), COMMIT: F.lit(commit)}).write.mode("append").parquet(
-            self._path("selling_days")
-        )
+        self._append(changed.withColumns({"batch": F.lit(batch).cast("long"), COMMIT: F.lit(commit)}), "selling_days", generation)
 
-    def _update_first_seen(self, added: DataFrame, commit: str) -> None:
+    def _update_first_seen(self, added: DataFrame, commit: str, generation: int) -> None:
         firsts = added.groupBy("distributor_id", "customer_id").agg(F.min("sale_date").alias("first_sale_date"))
         log = self._committed("first_seen")
         if log is not None:
@@ -205,7 +254,7 @@ class IncrementalStore:
             firsts = firsts.join(current, ["distributor_id", "customer_id"], "left").where(
                 F.col("current").isNull() | (F.col("first_sale_date") < F.col("current"))
             ).drop("current")
-        firsts.withColumn(COMMIT, F.lit(commit)).write.mode("append").parquet(self._path("first_seen"))
+        self._append(firsts.withColumn(COMMIT, F.lit(commit)), "first_seen", generation)
 
 
 def _month_key(d) -> F.Column:
@@ -213,10 +262,10 @@ def _month_key(d) -> F.Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
-def clean_sales_schema() -> T.StructType:
-    from salescope.schemas import SALES_SCHEMA
-
-    return SALES_SCHEMA
+def _latest_report(log: DataFrame) -> DataFrame:
+    """The latest selling-days row of each (name, month)."""
+    rows = latest_rows(log.withColumnRenamed("batch", "batch_id").drop(COMMIT), ["distributor_name", "year_month"])
+    return rows.select(*SELLING_DAYS_COLUMNS)
 
 
 def activity_schema() -> str:

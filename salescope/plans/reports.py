@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_close_seconds
-from salescope.operators import activity, approx, comparisons, customers, date_ranges, forecast, history, overlap, profiling, quality, rankings, returns
+from salescope.operators import activity, approx, comparisons, customers, date_ranges, forecast, history, overlap, profiling, quality, rankings, returns, similar_names
 from salescope.operators.cleaning import clean_sales, dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables, named_clean_sales, split_lines
@@ -379,6 +379,11 @@ def seller_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.seller_name_variants(ingest_sales(spark, source_dir))
 
 
+def misspelt_seller_names(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of seller names that differ by a letter or two."""
+    return similar_names.misspelt_seller_names(ingest_sales(spark, source_dir), max_edits)
+
+
 def distributor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distributor names that differ only in case, Unicode form or spaces."""
     return quality.distributor_name_variants(ingest_distributors(spark, source_dir))
