@@ -1,7 +1,7 @@
 """A training order that mixes sources to target weights.
 
-Sources get weights proportional to their token shares raised to an exponent between 0 (all
-equal) and 1 (as they are). The exponent is found by bisection: the flattest mix in which no
+Sources get weights proportional to their token shares raised to an exponent: 0 makes them all
+equal, 1 leaves them as they are, and more favours the large ones. The exponent is found by bisection: the flattest mix in which no
 source repeats more often than allowed, or the one that meets a target entropy. With the
 token budget, weights become budgets: how many tokens each source gives, in whole passes
 over its documents and a part of one more.
@@ -28,17 +28,20 @@ RUN_DOCS = 4096
 def _weights(sources: DataFrame, exponent: float) -> tuple[float, float, float]:
     """(sum of the powered shares, most passes if the largest source gets one, entropy)."""
     power = F.pow(F.col("share"), exponent)
-    one = sources.agg(F.sum(power).alias("z"), F.max(power / F.col("share")).alias("most"), F.min(power / F.col("share")).alias("least"), F.sum(power * F.log(power)).alias("h")).first()
-    return one.z, one.most / one.least, math.log(one.z) - one.h / one.z
+    one = sources.agg(F.sum(power).alias("z"), F.max(power / F.col("share")).alias("most"), F.max_by(power / F.col("share"), "share").alias("largest"), F.sum(power * F.log(power)).alias("h")).first()
+    return one.z, one.most / one.largest, math.log(one.z) - one.h / one.z
 
 
 def fit_exponent(sources: DataFrame, most_passes: float, entropy: float | None = None, steps: int = 24) -> float:
     """The exponent for (share) rows, by bisection: the smallest that keeps the repetition
-    limit, or with ``entropy`` (in nats) the largest that reaches it, if the limit allows."""
+    limit and, with ``entropy`` (in nats), goes down to it. An entropy that equally large sources
+    keep out of reach is approached with the largest exponent tried, 64."""
     low, high = 0.0, 1.0
     fits = lambda e: (lambda z, most, h: most <= most_passes and (entropy is None or h <= entropy))(*_weights(sources, e))
     if fits(low):
         return low
+    while entropy is not None and high < 64 and not fits(high):
+        low, high = high, 2 * high
     for _ in range(steps):
         middle = (low + high) / 2
         low, high = (low, middle) if fits(middle) else (middle, high)
@@ -48,8 +51,8 @@ def fit_exponent(sources: DataFrame, most_passes: float, entropy: float | None =
 def mix_sources(
     docs: DataFrame, most_passes: float = 4.0, entropy: float | None = None, budget: int | None = None, block_tokens: int = 1 << 20, seed: int = 0
 ) -> DataFrame:
-    """The training order: block, doc_id, source, pass, n_tokens and weight, a row for each
-    time that a document is read.
+    """The training order: block, place, doc_id, source, pass, n_tokens and weight, a row for
+    each time that a document is read. Within a block, documents are read by place and doc_id.
 
     ``docs`` has distinct doc_ids, source and text; tokens are words. Without a ``budget``
     the largest source is read once, so every document is in the mix and none more than
@@ -67,7 +70,7 @@ def mix_sources(
     sources = rows.groupBy("source").agg(F.sum("n_tokens").alias("total"), F.count("*").alias("n_docs"))
     whole = sources.agg(F.sum("total"), F.sum("n_docs"), F.max("total")).first()
     if whole[0] is None:
-        return rows.select(F.lit(0).cast("long").alias("block"), "doc_id", "source", F.lit(0).alias("pass"), "n_tokens", F.lit(0.0).alias("weight"))
+        return rows.select(F.lit(0).cast("long").alias("block"), F.lit(0.0).alias("place"), "doc_id", "source", F.lit(0).alias("pass"), "n_tokens", F.lit(0.0).alias("weight"))
     sources = stored(sources.withColumn("share", F.col("total") / whole[0]), "mix_sources")
     exponent = fit_exponent(sources, most_passes, entropy)
     z, *_ = _weights(sources, exponent)
@@ -92,6 +95,6 @@ def mix_sources(
     )
     at = F.col("pass") * F.col("total") + F.col("before") + F.col("within")
     blocks = max(1, math.ceil(budget / block_tokens))
-    return placed.withColumn("at", at).where("at < tokens").select(
-        F.floor(F.col("at") / F.col("tokens") * blocks).alias("block"), "doc_id", "source", "pass", "n_tokens", "weight"
+    return placed.withColumn("at", at).where("at < tokens").withColumn("place", F.col("at") / F.col("tokens")).select(
+        F.floor(F.col("place") * blocks).alias("block"), "place", "doc_id", "source", "pass", "n_tokens", "weight"
     )

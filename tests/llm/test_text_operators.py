@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from itertools import combinations
@@ -21,7 +22,7 @@ from salescope.llm.ngram_join import similar_documents
 from salescope.llm.phrase_index import contamination
 from salescope.llm.queries import repeated_passages
 from salescope.llm.repeated_spans import remove_repeats
-from salescope.llm.source_mix import mix_sources
+from salescope.llm.source_mix import fit_exponent, mix_sources
 from salescope.llm.vector_links import similar_vectors
 from salescope.llm.warc import parse_record, read_archives, write_archives
 
@@ -198,14 +199,27 @@ def test_mix_meets_its_weights(spark):
     assert sum(weights.values()) == pytest.approx(1)
 
 
-def test_corpus_has_one_of_exact_copies(spark, scratch):
+@pytest.mark.parametrize("target", [0.5, 1.0, 1.05])
+def test_mix_meets_a_target_entropy(spark, target):
+    sources = spark.createDataFrame([(0.5,), (0.3,), (0.2,)], "share double")
+    exponent = fit_exponent(sources, most_passes=10, entropy=target)
+    weights = [share**exponent for share in (0.5, 0.3, 0.2)]
+    assert -sum(w / sum(weights) * math.log(w / sum(weights)) for w in weights) == pytest.approx(target, abs=1e-5)
+
+
+def test_corpus_has_one_of_each_group_of_copies(spark, scratch):
     rng = random.Random(2)
     words = {"aa": ["thing", "there", "with", "other", "those"], "bb": ["nicht", "schon", "über", "haben", "werden"]}
     rows = [(i, "\n".join(" ".join(rng.choices(words[lang], k=20)) for _ in range(3)), lang, "s") for i in range(30) for lang in [("aa", "bb")[i % 2]]]
     rows += [(100 + i, rows[4][1] + "\n \n" * (i % 2), "aa", "s") for i in range(6)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    long = [" ".join(rng.choices(words["aa"], k=20)) for _ in range(10)]
+    rows += [(200 + i, "\n".join([*long[:i], " ".join(rng.choices(words["aa"], k=20)), *long[i + 1 :]]), "aa", "s") for i in range(4)]
+    spark.createDataFrame([(*row, 5.0) for row in rows], "doc_id long, text string, lang string, source string, score double").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(0, "never seen words")], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(30))
+    named = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert {r.score for r in named.collect()} == {5.0}
+    texts = {r.doc_id: r.text for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(texts) == {*range(30), 200} and texts[3] == rows[3][1]
 
 
 def test_url_verdicts(spark):
