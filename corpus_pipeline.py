@@ -1,7 +1,7 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes (spark, documents, folder of tables) and returns what is left of the
-documents, with the same columns; the last returns the order in which to read them. Stages
+documents, with the same columns; the last returns them in the order in which to read them. Stages
 are written as Parquet in between, so a later one starts from files.
 """
 
@@ -22,16 +22,27 @@ from salescope.workspace import stored
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its own columns of these names renamed, and the names to change back."""
+    own = {f"_own_{name}": name for name in names if name in docs.columns}
+    return docs.withColumnsRenamed({name: new for new, name in own.items()}), own
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without one clear language."""
-    named = identify_languages(docs, F.lit(True))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    free, own = _set_aside(docs, "lang_pred", "score")
+    named = identify_languages(free, F.lit(True))
+    named = named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return named.drop("lang_pred", "score").withColumnsRenamed(own).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that an earlier line repeats, exactly or nearly, and drop documents left without words by that."""
-    cut = remove_repeated_lines(docs)
-    cut = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    """Cut lines that an earlier line repeats, exactly or nearly. Documents that lose all their words or three
+    quarters of their lines are copies of others and dropped, not kept as fragments."""
+    free, own = _set_aside(docs, "n_lines", "n_removed")
+    cut = remove_repeated_lines(free)
+    left = F.col("text").rlike(r"[^\x20\x09-\x0D]") & (4 * F.col("n_removed") < 3 * F.col("n_lines"))
+    cut = cut.where((F.col("n_removed") == 0) | left).drop("n_lines", "n_removed").withColumnsRenamed(own).select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
@@ -48,8 +59,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training order, with sources at target weights."""
-    return mix_sources(docs)
+    """The texts in training order, a row for each time that one is read, with sources at target weights."""
+    return mix_sources(docs).join(docs.select("doc_id", "text"), "doc_id")
 
 
 STAGES = [
@@ -62,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table; the result is the training order."""
+    """All stages over the documents table; the result is the cleaned texts in training order."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus_{name}")
