@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import month_close_seconds
-from salescope.operators import activity, approx, comparisons, customers, date_ranges, forecast, history, overlap, profiling, quality, rankings, returns, similar_names
+from salescope.operators import activity, approx, comparisons, customers, date_ranges, forecast, history, overlap, profiling, quality, rankings, repurchase, returns, similar_names
 from salescope.operators.cleaning import clean_sales, dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_sales_from_lines, clean_tables, named_clean_sales, split_lines
@@ -393,3 +393,12 @@ def comma_amounts_lost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money missing from the reports because of decimal commas, per name and month."""
     _, distributors = clean_tables(spark, source_dir)
     return quality.comma_amounts_lost(read_sale_feed(spark, source_dir), distributors)
+
+
+def next_purchase_scores(spark: SparkSession, source_dir: str, horizon: int = 90, as_of: dt.date | None = None) -> DataFrame:
+    """How likely each customer of a distributor is to buy within ``horizon`` days after
+    ``as_of``, by default that long before the latest sale, and whether it did."""
+    sales = stored(ingest_sales(spark, source_dir), "sales")
+    if as_of is None:
+        as_of = (sales.agg(F.max("sale_date")).first()[0] or dt.date(1970, 1, 1)) - dt.timedelta(days=horizon)
+    return repurchase.next_purchase_scores(sales, as_of, horizon)
