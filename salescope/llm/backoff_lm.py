@@ -1,22 +1,24 @@
-"""Language-model scores from a weighted backoff automaton over word bigrams.
+"""Language-model scores from a weighted backoff automaton over word n-grams.
 
-The automaton has one state per known word plus a start state. A state's arcs are the words
-seen after it, weighted with their smoothed log-probability; any other word takes the
-failure arc to the start state, at the cost of the state's backoff weight, and leaves from
-there by the word's own probability. A text is scored in one pass from left to right that
-carries the state and adds up the weights.
+The automaton's states are the known contexts: the n-grams of up to ``order - 1`` words seen in
+the training texts, and a start state without words. A state's arcs are the words seen after
+it, weighted with their smoothed log-probability, and lead to the longest known context that
+the word ends. For any other word the state has a failure arc to the next shorter context, at
+the cost of its backoff weight; failures chain down to the start state, which takes every word.
+A text is scored in one pass from left to right that carries the state and adds up the weights.
 
 With ``c`` for counts in the training texts, ``N`` their tokens, ``V`` their distinct tokens
 and ``m`` the backoff strength:
 
 * start state: ``P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1))``;
-* state ``h``: ``P(w|h) = (c(hw) + m * P(w)) / (c(h) + m)``, which without ``hw`` is the
-  backoff weight ``m / (c(h) + m)`` times ``P(w)``.
+* arc of state ``h``, whose shorter context is ``g``: ``P(w|h) = (c(hw) + m * P(w|g)) / (c(h) + m)``;
+* failure arc of ``h``: ``m / (c(h) + m)``.
 
 The counts of all n-grams never meet in one place. Documents form blocks of neighbouring
 ids. Each block sends its distinct n-grams to shards, which add up the counts of all blocks
-and answer each block with those that other blocks share. A block then holds exactly the
-part of the automaton that its own texts can reach.
+and answer each block with what other blocks add to its own. A block then holds exactly the
+part of the automaton that its own texts can reach. Shards are ranges of n-gram codes, so the
+answers need no codes: in order of shards they line up with the block's sorted n-grams.
 """
 
 from __future__ import annotations
@@ -36,20 +38,35 @@ from salescope.llm.wordcodes import mix, packed, unpacked, word_codes
 #: The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Words gathered in a task before their n-grams are sent on.
-FLUSH_WORDS = 2_000_000
+FLUSH_WORDS = 1_000_000
 
 _ODD = np.uint64(1)
 _COUNTS = "shard long, block long, codes binary, counts binary"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCHEMA = pa.schema(
+    [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+)
+
+
+def _ngrams(text: bytes | None, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, the codes of a text's n-grams in order of their last
+    token. Codes of single tokens are even, all others odd."""
+    found = [np.append(word_codes(text or b""), END) & ~_ODD]
+    for _ in range(1, order):
+        found.append(mix(found[-1][:-1] * np.uint64(3) + found[0][len(found) :]) | _ODD)
+    return found
 
 
-def _ngrams(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of a text's tokens (even) and of its bigrams (odd), in order."""
-    words = np.append(word_codes(text or b""), END) & ~_ODD
-    return words, mix(words[:-1] * np.uint64(3) + words[1:]) | _ODD
+def _bytes_apart(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, first their highest bytes: small ones are mostly zeros, which compress."""
+    return np.ascontiguousarray(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.int64)
+
+
+def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) -> Iterator[pa.RecordBatch]:
     held: dict[int, list] = defaultdict(list)
     size = 0
 
@@ -57,7 +74,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
         for block, parts in held.items():
             codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
             weights = np.repeat([w for _, w in parts], [len(c) for c, _ in parts])
-            counts = np.bincount(where, weights, len(codes)).astype(np.int32)
+            counts = np.bincount(where, weights, len(codes)).astype(np.int64)
             shard = (codes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
             cuts = np.searchsorted(shard, np.arange(shards + 1))
             rows = [(s, a, b) for s, a, b in zip(range(shards), cuts, cuts[1:]) if b > a]
@@ -66,16 +83,16 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
                     "shard": pa.array([s for s, _, _ in rows], pa.int64()),
                     "block": pa.array([block] * len(rows), pa.int64()),
                     "codes": pa.array([packed(codes[a:b]) for _, a, b in rows], pa.binary()),
-                    "counts": pa.array([counts[a:b].tobytes() for _, a, b in rows], pa.binary()),
+                    "counts": pa.array([_bytes_apart(counts[a:b]) for _, a, b in rows], pa.binary()),
                 }
             )
         held.clear()
 
     for batch in batches:
         for block, held_out, text in zip(*(batch[c].to_pylist() for c in ("block", "held_out", "text"))):
-            words, pairs = _ngrams(text)
-            held[block].append((np.concatenate([words, pairs]), int(not held_out)))
-            size += len(words)
+            grams = _ngrams(text, order)
+            held[block].append((np.concatenate(grams), int(not held_out)))
+            size += len(grams[0])
             if size >= FLUSH_WORDS:
                 yield from flush()
                 size = 0
@@ -83,48 +100,94 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa
 
 
 def _shard_totals(table: pa.Table) -> pa.Table:
-    """Totals of a shard's n-grams, sent to each block whose own count is another, and one
-    row without a block for the shard's tokens and distinct tokens."""
+    """What other blocks add to the count of each of a block's n-grams in this shard, in order
+    of their codes, and a row without a block for the shard's tokens and distinct tokens."""
     codes = [unpacked(x.as_py()) for x in table["codes"]]
-    own = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
+    counts = [_numbers(x.as_py()) for x in table["counts"]]
     known, where = np.unique(np.concatenate(codes), return_inverse=True)
-    totals = np.bincount(where, own, len(known)).astype(np.int64)
+    totals = np.bincount(where, np.concatenate(counts), len(known)).astype(np.int64)
     single = totals[(known & _ODD) == 0]
-    blocks = table["block"].to_pylist()
-    out = {"block": [None], "codes": [b""], "totals": [np.array([single.sum(), (single > 0).sum()], np.int64).tobytes()]}
-    at = 0
-    merged: dict[int, list] = defaultdict(list)
-    for block, c in zip(blocks, codes):
-        mine = totals[where[at : at + len(c)]]
-        told = mine != own[at : at + len(c)]
-        merged[block].append((c[told], mine[told]))
-        at += len(c)
-    for block, parts in merged.items():
+    parts: dict[int, list[int]] = defaultdict(list)
+    for k, block in enumerate(table["block"].to_pylist()):
+        parts[block].append(k)
+    ends = np.cumsum([len(c) for c in codes])
+    shard = table["shard"][0].as_py()
+    out = {"block": [None], "shard": [shard], "added": [_bytes_apart(np.array([single.sum(), (single > 0).sum()], np.int64))]}
+    for block, rows in parts.items():
+        places = np.concatenate([where[ends[k] - len(codes[k]) : ends[k]] for k in rows])
+        mine, at = np.unique(places, return_inverse=True)
+        own = np.bincount(at, np.concatenate([counts[k] for k in rows]), len(mine)).astype(np.int64)
         out["block"].append(block)
-        out["codes"].append(packed(np.concatenate([c for c, _ in parts])))
-        out["totals"].append(packed(np.concatenate([t for _, t in parts])))
-    return pa.table(out, schema=pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("totals", pa.binary())]))
+        out["shard"].append(shard)
+        out["added"].append(_bytes_apart(totals[mine] - own))
+    return pa.table(out, schema=pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("added", pa.binary())]))
 
 
-def _traverse(words, pairs, counts, pair_counts, n: int, v: int, strength: float) -> tuple[float, float]:
-    """The base score and the automaton's score of one text. The state before each token is
-    the word before it; all steps of the walk are taken at once."""
-    alone = (counts + 0.5) / (n + 0.5 * (v + 1))
-    base = np.log10(alone)
-    state = counts[:-1]
-    arc = np.log10((pair_counts + strength * alone[1:]) / (state + strength))
-    fail = np.log10(strength / (state + strength)) + base[1:]
-    return float(base.sum()), float(base[0] + np.where(pair_counts > 0, arc, fail).sum())
+def traverse(counts: np.ndarray, lengths: np.ndarray, n: int, v: int, strength: float) -> tuple[np.ndarray, np.ndarray]:
+    """Base scores and automaton scores of texts laid end to end, longest first.
 
-
-def score_documents(docs: DataFrame, held_out, strength: float = 8.0, block_docs: int = 4096) -> DataFrame:
+    ``counts[k]`` has, for each token, the count of the ``k + 1`` tokens that end there, and 0
+    where the text has fewer. All texts take their next token together; each carries its state,
+    the number of words in its context.
+    """
+    order = len(counts)
+    starts = np.cumsum(lengths) - lengths
+    context = np.zeros_like(counts)  # of each token and length, the count of the words before it
+    context[1:, 1:] = counts[:-1, :-1]
+    context[:, starts] = 0
+    arcs = np.empty(counts.shape)
+    arcs[0] = (counts[0] + 0.5) / (n + 0.5 * (v + 1))
+    for k in range(1, order):
+        arcs[k] = (counts[k] + strength * arcs[k - 1]) / (context[k] + strength)
+    base = np.add.reduceat(np.log10(arcs[0]), starts)
+    arcs, failures = np.log10(arcs), np.log10(strength / (context + strength))
+    score, state = np.zeros(len(lengths)), np.zeros(len(lengths), np.int64)
+    alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")  # texts with a token there
+    for t, texts in enumerate(alive):
+        at, now = starts[:texts] + t, state[:texts]
+        for k in range(order - 1, 0, -1):  # who has no arc fails to the next shorter context
+            fails = (now == k) & (counts[k, at] == 0)
+            score[:texts] += np.where(fails, failures[k, at], 0.0)
+            now = now - fails
+        score[:texts] += arcs[now, at]
+        state[:texts] = np.where(counts[0, at] > 0, np.minimum(now + 1, order - 1), 0)
+    return base, score
+
+
+def _score_block(texts: pa.Table, told: pa.Table, n: int, v: int, strength: float, order: int) -> pa.Table:
+    if not texts.num_rows:
+        return _SCHEMA.empty_table()
+    grams = [_ngrams(t, order) for t in texts["text"].to_pylist()]
+    by_length = np.argsort([-len(g[0]) for g in grams], kind="stable")
+    grams = [grams[i] for i in by_length]
+    held = np.array(texts["held_out"].to_pylist())[by_length]
+    lengths = np.array([len(g[0]) for g in grams])
+    codes, where = np.unique(np.concatenate([x for g in grams for x in g]), return_inverse=True)
+    sizes = np.array([sum(map(len, g)) for g in grams])
+    found = np.bincount(where, np.repeat(~held, sizes), len(codes)).astype(np.int64)
+    answers = sorted(zip(told["shard"].to_pylist(), told["added"].to_pylist()))
+    found += np.concatenate([_numbers(added) for _, added in answers])
+    counts, at, to = np.zeros((order, lengths.sum()), np.int64), 0, 0
+    for g in grams:
+        to += len(g[0])
+        for k, x in enumerate(g):
+            counts[k, to - len(x) : to] = found[where[at : at + len(x)]]
+            at += len(x)
+    base, score = traverse(counts, lengths, n, v, strength)
+    known = np.add.reduceat((counts[0] > 0).astype(np.int64), np.cumsum(lengths) - lengths)
+    ids = texts["doc_id"].take(pa.array(by_length))
+    return pa.table([ids, pa.array(held), lengths, known, base, score], schema=_SCHEMA)
+
+
+def score_documents(docs: DataFrame, held_out, order: int = 3, strength: float = 8.0, block_docs: int = 4096) -> DataFrame:
     """Score every document's whole text; learn from those for which ``held_out`` is false.
 
-    ``docs`` has doc_id (an integer) and text; other columns are ignored. Returns doc_id,
-    held_out, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
-    base_score (start state only) and score, both log10 probabilities. A null text counts as
-    empty and has just its end token; a null ``held_out`` counts as true; without any
-    training text every token is unknown. ``block_docs`` is the span of ids in a block.
+    ``docs`` has doc_id (an integer) and text; other columns are ignored. ``order`` is the number
+    of tokens in the longest n-grams. Returns doc_id, held_out, n_tokens (words and one end),
+    n_known (tokens seen in training), train_tokens, base_score (start state only) and score,
+    both log10 probabilities. A null text counts as empty and has just its end token; a null
+    ``held_out`` counts as true; without any training text every token is unknown.
+    ``block_docs`` is the span of ids in a block.
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -133,46 +196,18 @@ def score_documents(docs: DataFrame, held_out, strength: float = 8.0, block_docs
         F.coalesce(F.floor(F.col("doc_id") / block_docs), F.lit(-1)).cast("long").alias("block"),
     )
     shards = max(8, math.ceil(docs.count() / 1024))
-    counted = rows.select("block", "held_out", "text").mapInArrow(lambda it: _block_counts(it, shards), _COUNTS)
-    answers = stored(
-        counted.groupBy("shard").applyInArrow(_shard_totals, "block long, codes binary, totals binary"), "lm_counts"
-    )
-    sizes = answers.where("block is null").select("totals").mapInArrow(_sum_pairs, "n long, v long")
+    counted = rows.select("block", "held_out", "text").mapInArrow(lambda it: _block_counts(it, shards, order), _COUNTS)
+    answers = stored(counted.groupBy("shard").applyInArrow(_shard_totals, "block long, shard long, added binary"), "lm_counts")
+    sizes = answers.where("block is null").select("added").mapInArrow(_sum_pairs, "n long, v long")
     n, v = (int(x or 0) for x in sizes.agg(F.sum("n"), F.sum("v")).first())
-
-    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
-        grams = [_ngrams(t) for t in texts["text"].to_pylist()]
-        held = texts["held_out"].to_pylist()
-        if not grams:
-            return pa.table({c: [] for c in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}, schema=_SCHEMA)
-        every = np.concatenate([x for g in grams for x in g])
-        weights = np.repeat([int(not h) for h in held], [len(w) + len(p) for w, p in grams])
-        codes, where = np.unique(every, return_inverse=True)
-        counts = np.bincount(where, weights, len(codes))
-        for c, t in zip(told["codes"].to_pylist(), told["totals"].to_pylist()):
-            counts[np.searchsorted(codes, unpacked(c))] = unpacked(t)
-        found, at = counts[where], 0
-        out: dict[str, list] = {"doc_id": texts["doc_id"].to_pylist(), "held_out": held, "n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for words, pairs in grams:
-            mine, both = found[at : at + len(words)], found[at + len(words) : at + len(words) + len(pairs)]
-            at += len(words) + len(pairs)
-            base, full = _traverse(words, pairs, mine, both, n, v, strength)
-            for name, x in (("n_tokens", len(words)), ("n_known", int((mine > 0).sum())), ("base_score", base), ("score", full)):
-                out[name].append(x)
-        return pa.table(out, schema=_SCHEMA)
-
+    score = lambda texts, told: _score_block(texts, told, n, v, strength, order)
     scored = rows.groupBy("block").cogroup(answers.where("block is not null").groupBy("block")).applyInArrow(score, _SCORES)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
-_SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-)
-
-
 def _sum_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = np.array([np.frombuffer(x, np.int64) for x in batch["totals"].to_pylist()], np.int64).reshape(-1, 2)
+        pairs = np.array([_numbers(x) for x in batch["added"].to_pylist()], np.int64).reshape(-1, 2)
         yield pa.record_batch({"n": pairs[:, 0], "v": pairs[:, 1]})
