@@ -21,26 +21,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Rows of the weight table that features are hashed to; the last stands for no feature.
+#: Rows of the weight table that features are hashed to; one more stands for no feature.
 BUCKETS = 1 << 16
-FEATURES = 16
+#: By how much a word's evidence for two languages can differ at most.
+MOST_EVIDENCE = 40.0
 #: Words scored together, and words whose evidence a task remembers.
 GROUP_WORDS, KNOWN_WORDS = 400_000, 200_000
 UNKNOWN = "und"
 
 
 def features(word: str) -> list[int]:
-    """Weight-table rows of a word's features, padded to the same number; only the last row
-    for a word without letters. Beginnings, ends and runs are of UTF-8 bytes."""
+    """Weight-table rows of a word's features; only the last row for a word without letters.
+    Beginnings, ends and runs are of UTF-8 bytes; a word has all its runs of three."""
     word = word.strip(".,;:!?\"'()[]|*#%&$")
     if not (word.isalpha() or any(map(str.isalpha, word))):
-        return [BUCKETS] * FEATURES
+        return [BUCKETS]
     data = word.encode("utf-8", "replace")
     found = [crc32(data, 1) % BUCKETS]
     found += [crc32(data[:n], 2) % BUCKETS for n in (1, 2, 3, 4)] + [crc32(data[-n:], 3) % BUCKETS for n in (1, 2, 3, 4)]
-    found += [crc32(data[k : k + 3], 4) % BUCKETS for k in range(min(len(data) - 2, FEATURES - len(found)))]
-    return found + [BUCKETS] * (FEATURES - len(found))
+    return found + [crc32(data[k : k + 3], 4) % BUCKETS for k in range(len(data) - 2)]
+
+
+class Features:
+    """The features of many words, laid end to end."""
+
+    def __init__(self, words: list[list[int]]):
+        self.sizes = np.array([len(w) for w in words], np.int64)
+        self.rows = np.fromiter((f for w in words for f in w), np.int64, self.sizes.sum())
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of these words' features, and where each word's begin."""
+        sizes = self.sizes[words]
+        starts = np.cumsum(sizes) - sizes
+        return self.rows[np.repeat(self.starts[words] - starts, sizes) + np.arange(sizes.sum())], starts
 
 
 @dataclass
@@ -52,7 +68,7 @@ class Crf:
     def marginals(self, evidence: np.ndarray, lengths: np.ndarray, turns: np.ndarray | None = None) -> np.ndarray:
         """Each word's language probabilities, for texts laid end to end, longest first.
         ``turns`` gets the expected number of steps from language to language added."""
-        seen = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        seen = np.exp(np.maximum(evidence - evidence.max(axis=1, keepdims=True), -MOST_EVIDENCE))
         move = np.exp(self.steps - self.steps.max()).astype(seen.dtype)
         starts = np.cumsum(lengths) - lengths
         alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")  # texts with a word there
@@ -89,23 +105,23 @@ def fit(texts: list[tuple[str, str]], length: int = 48, rounds: int = 6, rate: f
             rows.append([found[i] for i in run])
             labels.append(languages.index(lang))
     order = rng.permutation(len(rows))
-    words = np.array([w for i in order for w in rows[i]], np.int64).reshape(-1, FEATURES)
+    words = Features([w for i in order for w in rows[i]])
     truth = np.repeat(np.array(labels)[order], [len(rows[i]) for i in order])
-    n = max(1, len(words) // length)
-    length = min(length, len(words))
-    words, truth = words[: n * length].reshape(n, length, FEATURES), truth[: n * length].reshape(n, length)
+    n = max(1, len(truth) // length)
+    length = min(length, len(truth))
+    numbers, truth = np.arange(n * length).reshape(n, length), truth[: n * length].reshape(n, length)
     model = Crf(languages, np.zeros((BUCKETS + 1, k)), np.zeros((k, k)))
     seen_w, seen_s = np.full(BUCKETS + 1, 1e-6)[:, None] * np.ones(k), np.full((k, k), 1e-6)
     for _ in range(rounds if length else 0):
         for part in np.array_split(rng.permutation(n), -(-n // 64)):
-            x, y = words[part], truth[part]
-            evidence = model.weights[x].sum(axis=2)
+            (x, starts), y = words.of(numbers[part].ravel()), truth[part]
+            evidence = np.add.reduceat(model.weights[x], starts)
             m = len(part)
             expected = np.zeros((k, k))
-            p = model.marginals(evidence.reshape(-1, k), np.full(m, length), expected).reshape(m, length, k)
+            p = model.marginals(evidence, np.full(m, length), expected).reshape(m, length, k)
             error = np.eye(k)[y] - p
             slope = np.zeros_like(model.weights)
-            np.add.at(slope, x.reshape(-1), np.repeat(error.reshape(-1, k), FEATURES, axis=0) / m)
+            np.add.at(slope, x, np.repeat(error.reshape(-1, k), np.diff(starts, append=len(x)), axis=0) / m)
             slope[BUCKETS] = 0
             real = np.zeros((k, k))
             np.add.at(real, (y[:, :-1].ravel(), y[:, 1:].ravel()), 1)
@@ -129,8 +145,18 @@ class _Numbers(dict):
         return number
 
 
-def label_texts(texts: list[str | None], model: Crf) -> Iterator[tuple[int, np.ndarray]]:
-    """(position, mean language probabilities) of each text with letters."""
+def _runs(labels: np.ndarray, letters: np.ndarray, languages: list[str]) -> list[dict]:
+    """Runs of words of one language; words without letters belong to the run before them, or to
+    the first run."""
+    at = np.flatnonzero(letters)
+    turns = at[np.flatnonzero(np.diff(labels[at], prepend=-1))]
+    starts = np.concatenate([[0], turns[1:]])
+    return [{"start": int(a), "words": int(b - a), "lang": languages[labels[t]]} for a, b, t in zip(starts, [*starts[1:], len(labels)], turns)]
+
+
+def label_texts(texts: list[str | None], model: Crf, runs: bool = False) -> Iterator[tuple[int, np.ndarray, list[dict] | None]]:
+    """(position, mean language probabilities, runs of languages if asked for) of each text with
+    letters."""
     split = [(i, t.lower().split()) for i, t in enumerate(texts) if t]
     split = sorted((x for x in split if x[1]), key=lambda x: -len(x[1]))
     known, at = _Numbers(), 0
@@ -146,17 +172,19 @@ def label_texts(texts: list[str | None], model: Crf) -> Iterator[tuple[int, np.n
         number = np.fromiter((known[w] for _, words in split[at:end] for w in words), np.int32, size)
         lengths = np.array([len(words) for _, words in split[at:end]])
         if new := known.features:
-            rows = np.array(new, np.int32)
-            evidence = np.concatenate([evidence, sum(weights[rows[:, f]] for f in range(FEATURES))])
-            lettered = np.concatenate([lettered, rows[:, 0] < BUCKETS])
+            fresh = Features(new)
+            evidence = np.concatenate([evidence, np.add.reduceat(weights[fresh.rows], fresh.starts)])
+            lettered = np.concatenate([lettered, fresh.rows[fresh.starts] < BUCKETS])
             new.clear()
         chances, letters = model.marginals(evidence[number], lengths), lettered[number]
         starts = np.cumsum(lengths) - lengths
         total = np.add.reduceat(chances * letters[:, None], starts, dtype=np.float64)
         count = np.add.reduceat(letters.astype(np.int64), starts)
-        for (i, _), t, n in zip(split[at:end], total, count):
+        labels = chances.argmax(axis=1) if runs else None
+        for (i, words), t, n, start in zip(split[at:end], total, count, starts):
             if n:
-                yield i, t / n
+                part = slice(start, start + len(words))
+                yield i, t / n, _runs(labels[part], letters[part], model.languages) if runs else None
         at = end
 
 
@@ -170,22 +198,30 @@ def train(docs: DataFrame, sample_docs: int = 250) -> Crf | None:
     return fit([(r.text, r.lang) for r in sorted(rows, key=lambda r: r.doc_id)])
 
 
-def identify_languages(docs: DataFrame, learn: Column, sample_docs: int = 250) -> DataFrame:
+def identify_languages(docs: DataFrame, learn: Column, sample_docs: int = 250, runs: bool = False) -> DataFrame:
     """``docs`` with lang_pred and score, learned from the rows for which ``learn`` holds.
 
-    ``docs`` has doc_id, text and lang; other columns are kept as they are. Only the text
-    enters a prediction. score is the mean probability of the predicted language. A text
-    that is null or has no letter gets "und" and 0, as does every text if nothing can be
-    learned.
+    ``docs`` has doc_id, text and lang; columns that have a result's name are replaced, and others
+    are kept as they are. Only the text enters a prediction. score is the mean probability of
+    the predicted language. A text that is null or has no letter gets "und" and 0, as does every
+    text if nothing can be learned. With ``runs``, lang_runs says where a text changes its
+    language: (start, words, lang) for each run of words, numbered from 0; null for "und".
     """
     model = train(docs.where(learn), sample_docs)
+    rest = docs.drop("lang_pred", "score", *["lang_runs"] * runs)
+    run = pa.struct([("start", pa.int64()), ("words", pa.int64()), ("lang", pa.string())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
-            for i, mean in label_texts(batch["text"].to_pylist(), model) if model else ():
+            names, scores, found = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows, [None] * batch.num_rows
+            for i, mean, found[i] in label_texts(batch["text"].to_pylist(), model, runs) if model else ():
                 names[i], scores[i] = model.languages[int(mean.argmax())], min(1.0, float(mean.max()))
-            yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names, "lang_pred", "score"])
-
-    schema = docs.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
-    return docs.drop("lang_pred", "score").mapInArrow(predict, schema)
+            new = {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())}
+            if runs:
+                new["lang_runs"] = pa.array(found, pa.list_(run))
+            yield pa.record_batch([*batch.columns, *new.values()], names=[*batch.schema.names, *new])
+
+    schema = T.StructType([*rest.schema]).add("lang_pred", "string").add("score", "double")
+    if runs:
+        schema.add("lang_runs", T.ArrayType(T.StructType().add("start", "long").add("words", "long").add("lang", "string")))
+    return rest.mapInArrow(predict, schema)

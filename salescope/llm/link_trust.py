@@ -53,9 +53,17 @@ def _host_links(pages: DataFrame) -> DataFrame:
     return links.unionByName(up).unionByName(up.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")).where("a <> b and a <> '' and b <> ''")
 
 
-def host_scores(pages: DataFrame, damping: float = 0.85, steps: int = 16) -> DataFrame:
+def _distance(old: DataFrame, new: DataFrame) -> tuple[float, int]:
+    """By how much two tables of scores differ in all, and how many hosts only the new one has."""
+    both = old.select("kind", "host", F.col("score").alias("was")).join(new, ["kind", "host"], "full")
+    apart = F.sum(F.abs(F.coalesce("was", F.lit(0.0)) - F.coalesce("score", F.lit(0.0))))
+    return both.agg(F.coalesce(apart, F.lit(0.0)), F.count_if(F.col("was").isNull())).first()[:]
+
+
+def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """(host, trust, distrust) from pages of (host, html, verdict); hosts that no walk
-    reaches have no row."""
+    reaches have no row. The walks go on until they reach no new host and four more steps change
+    all scores together by less than ``tolerance``; each walk's scores add up to 1 at most."""
     links = _host_links(pages)
     links = links.select(F.lit("trust").alias("kind"), "a", "b", "n").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("b").alias("a"), F.col("a").alias("b"), "n")
@@ -68,14 +76,16 @@ def host_scores(pages: DataFrame, damping: float = 0.85, steps: int = 16) -> Dat
     total = seeds.groupBy("kind").agg(F.sum("n").alias("total"))
     seeds = stored(seeds.join(total, "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("start")), "host_seeds")
     start = seeds.select("kind", "host", (F.col("start") * (1 - damping)).alias("score"))
-    scores = seeds.select("kind", "host", F.col("start").alias("score"))
-    for step in range(steps):
-        moved = links.join(scores.withColumnRenamed("host", "a"), ["kind", "a"]).select(
-            "kind", F.col("b").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
-        )
-        scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if (step + 1) % STORE_EVERY == 0:
-            scores = stored(scores, "host_scores")
+    scores, apart, reached = seeds.select("kind", "host", F.col("start").alias("score")), 1.0, 1
+    while apart >= tolerance or reached:
+        before = scores
+        for _ in range(STORE_EVERY):
+            moved = links.join(scores.withColumnRenamed("host", "a"), ["kind", "a"]).select(
+                "kind", F.col("b").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
+            )
+            scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host_scores")
+        apart, reached = _distance(before, scores)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -33,7 +33,7 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 SAMPLE_PAGES, DICTIONARY_BYTES = 200, 32_768
 STEP = 32_768
 
-_PAGE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+_PAGE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, record_id string, refers_to_id string"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -61,24 +61,47 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return b"WARC/1.1\r\n" + head + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _named(lines: list[str]) -> dict[str, str]:
+    """Header fields by their lower-case names."""
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+
+
+def _page(record_id: str | None) -> int | None:
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
+
+
 def parse_record(data: bytes) -> tuple:
-    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to); a ValueError if
-    the version, a length, the end or the digest is wrong."""
+    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to, record_id,
+    refers_to_id) of a record of any type; a ValueError if the version, a length, the end or the
+    digest is wrong.
+
+    The two page ids are null in records that ``record`` didn't make. The payload is the body of
+    an HTTP message, else the whole block; a revisit's length is null if its headers lack it."""
     head, gap, rest = data.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8").split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines[1:])
-    size = int(fields["Content-Length"])
-    if lines[0] != "WARC/1.1" or not gap or len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
-        raise ValueError(f"not a whole WARC/1.1 record: {fields.get('WARC-Record-ID')}")
-    http, gap, payload = rest[:size].partition(b"\r\n\r\n")
-    length = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
-    digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
-    number = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
-    if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"payload doesn't match its headers: {fields['WARC-Record-ID']}")
-    if (kind == "revisit") != ("WARC-Refers-To" in fields) or kind not in ("response", "revisit"):
-        raise ValueError(f"bad record type: {fields['WARC-Record-ID']}")
-    return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), length, digest, kind, number("WARC-Refers-To")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = _named(lines)
+    name, kind, size = (fields.get(f) for f in ("warc-record-id", "warc-type", "content-length"))
+    if not re.fullmatch(r"WARC/1\.\d+", version) or not gap or not kind or not re.fullmatch(r"\d+", size or ""):
+        raise ValueError(f"not a WARC/1 record with a type and a length: {name}")
+    if len(rest) != int(size) + 4 or not rest.endswith(b"\r\n\r\n"):
+        raise ValueError(f"record is not as long as its header says: {name}")
+    payload, http = rest[:-4], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _named(top.decode("latin-1").split("\r\n")[1:])
+    told = int(http["content-length"]) if re.fullmatch(r"\d+", http.get("content-length", "")) else None
+    method, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if kind == "revisit":
+        length = told
+    else:
+        length, own = len(payload), payload_digest(payload)
+        plain = "transfer-encoding" not in http  # else the digest may be of the decoded payload
+        if plain and (told not in (None, length) or (method.lower() == "sha1" and digest.upper() != own)) and "warc-truncated" not in fields:
+            raise ValueError(f"payload doesn't match its headers: {name}")
+        digest = digest or own
+    other = fields.get("warc-refers-to")
+    return _page(name), fields.get("warc-target-uri"), length, digest or None, kind, _page(other), name, other
 
 
 def _archive(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
@@ -137,8 +160,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One checked row for each record: page_id, url, payload_bytes, payload_digest,
-    record_type and refers_to. A damaged record stops the job with its id."""
+    """One checked row for each record of any archive with a frame a record: the fields of
+    ``parse_record``. A damaged record stops the job with its id."""
     names = [c.split()[0] for c in _PAGE.split(", ")]
     kinds = [pa.string() if c.endswith("string") else pa.int64() for c in _PAGE.split(", ")]
 
