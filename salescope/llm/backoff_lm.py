@@ -37,8 +37,8 @@ from salescope.llm.wordcodes import mix, packed, unpacked, word_codes
 
 #: The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Words gathered in a task before their n-grams are sent on.
-FLUSH_WORDS = 1_000_000
+#: Words gathered in a task before their n-grams are sent on, and tokens traversed together.
+FLUSH_WORDS, WALK_TOKENS = 1_000_000, 250_000
 
 _ODD = np.uint64(1)
 _COUNTS = "shard long, block long, codes binary, counts binary"
@@ -66,15 +66,23 @@ def _numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.int64)
 
 
+def _tally(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, sorted, and how often each occurs where ``learned`` holds."""
+    codes = np.unique(grams)
+    seen, times = np.unique(grams[learned], return_counts=True)
+    counts = np.zeros(len(codes), np.int64)
+    counts[np.searchsorted(codes, seen)] = times
+    return codes, counts
+
+
 def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) -> Iterator[pa.RecordBatch]:
     held: dict[int, list] = defaultdict(list)
     size = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         for block, parts in held.items():
-            codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-            weights = np.repeat([w for _, w in parts], [len(c) for c, _ in parts])
-            counts = np.bincount(where, weights, len(codes)).astype(np.int64)
+            learned = np.repeat([x for _, x in parts], [len(c) for c, _ in parts])
+            codes, counts = _tally(np.concatenate([c for c, _ in parts]), learned)
             shard = (codes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
             cuts = np.searchsorted(shard, np.arange(shards + 1))
             rows = [(s, a, b) for s, a, b in zip(range(shards), cuts, cuts[1:]) if b > a]
@@ -91,7 +99,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) ->
     for batch in batches:
         for block, held_out, text in zip(*(batch[c].to_pylist() for c in ("block", "held_out", "text"))):
             grams = _ngrams(text, order)
-            held[block].append((np.concatenate(grams), int(not held_out)))
+            held[block].append((np.concatenate(grams), not held_out))
             size += len(grams[0])
             if size >= FLUSH_WORDS:
                 yield from flush()
@@ -157,24 +165,38 @@ def traverse(counts: np.ndarray, lengths: np.ndarray, n: int, v: int, strength:
 def _score_block(texts: pa.Table, told: pa.Table, n: int, v: int, strength: float, order: int) -> pa.Table:
     if not texts.num_rows:
         return _SCHEMA.empty_table()
-    grams = [_ngrams(t, order) for t in texts["text"].to_pylist()]
-    by_length = np.argsort([-len(g[0]) for g in grams], kind="stable")
-    grams = [grams[i] for i in by_length]
+    found, lengths = [], []
+    for text in texts["text"]:
+        by_size = _ngrams(text.as_py(), order)
+        found.append(np.concatenate(by_size))
+        lengths.append(len(by_size[0]))
+    by_length = np.argsort(-np.array(lengths), kind="stable")
+    lengths = np.array(lengths)[by_length]
     held = np.array(texts["held_out"].to_pylist())[by_length]
-    lengths = np.array([len(g[0]) for g in grams])
-    codes, where = np.unique(np.concatenate([x for g in grams for x in g]), return_inverse=True)
-    sizes = np.array([sum(map(len, g)) for g in grams])
-    found = np.bincount(where, np.repeat(~held, sizes), len(codes)).astype(np.int64)
-    answers = sorted(zip(told["shard"].to_pylist(), told["added"].to_pylist()))
-    found += np.concatenate([_numbers(added) for _, added in answers])
-    counts, at, to = np.zeros((order, lengths.sum()), np.int64), 0, 0
-    for g in grams:
-        to += len(g[0])
-        for k, x in enumerate(g):
-            counts[k, to - len(x) : to] = found[where[at : at + len(x)]]
-            at += len(x)
-    base, score = traverse(counts, lengths, n, v, strength)
-    known = np.add.reduceat((counts[0] > 0).astype(np.int64), np.cumsum(lengths) - lengths)
+    sizes = np.array([len(found[i]) for i in by_length])
+    grams = np.concatenate([found[i] for i in by_length])
+    del found
+    codes, totals = _tally(grams, np.repeat(~held, sizes))
+    at = 0
+    for _, added in sorted(zip(told["shard"].to_pylist(), told["added"].to_pylist())):
+        more = _numbers(added)
+        totals[at : at + len(more)] += more
+        at += len(more)
+    ends, parts, first = np.cumsum(sizes), [], 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(np.cumsum(lengths[first:]), WALK_TOKENS, "right")) + first)
+        part = totals[np.searchsorted(codes, grams[ends[first] - sizes[first] : ends[last - 1]])]
+        counts, at, to = np.zeros((order, lengths[first:last].sum()), np.int64), 0, 0
+        for length in lengths[first:last].tolist():
+            to += length
+            for k in range(min(order, length)):
+                counts[k, to - length + k : to] = part[at : at + length - k]
+                at += length - k
+        starts = np.cumsum(lengths[first:last]) - lengths[first:last]
+        known = np.add.reduceat((counts[0] > 0).astype(np.int64), starts)
+        parts.append((known, *traverse(counts, lengths[first:last], n, v, strength)))
+        first = last
+    known, base, score = map(np.concatenate, zip(*parts))
     ids = texts["doc_id"].take(pa.array(by_length))
     return pa.table([ids, pa.array(held), lengths, known, base, score], schema=_SCHEMA)
 
