@@ -68,13 +68,22 @@ def _numbers(data: bytes) -> np.ndarray:
 
 def _tally(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams, sorted, and how often each occurs where ``learned`` holds."""
-    codes = np.unique(grams)
+    codes = np.sort(grams)
+    codes = codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes
     seen, times = np.unique(grams[learned], return_counts=True)
     counts = np.zeros(len(codes), np.int64)
     counts[np.searchsorted(codes, seen)] = times
     return codes, counts
 
 
+def _places(codes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where each n-gram is in the sorted ``codes``; looked up in order, which memory likes."""
+    order = np.argsort(grams)
+    places = np.empty(len(grams), np.int64)
+    places[order] = np.searchsorted(codes, grams[order])
+    return places
+
+
 def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) -> Iterator[pa.RecordBatch]:
     held: dict[int, list] = defaultdict(list)
     size = 0
@@ -185,7 +194,7 @@ def _score_block(texts: pa.Table, told: pa.Table, n: int, v: int, strength: floa
     ends, parts, first = np.cumsum(sizes), [], 0
     while first < len(sizes):
         last = max(first + 1, int(np.searchsorted(np.cumsum(lengths[first:]), WALK_TOKENS, "right")) + first)
-        part = totals[np.searchsorted(codes, grams[ends[first] - sizes[first] : ends[last - 1]])]
+        part = totals[_places(codes, grams[ends[first] - sizes[first] : ends[last - 1]])]
         counts, at, to = np.zeros((order, lengths[first:last].sum()), np.int64), 0, 0
         for length in lengths[first:last].tolist():
             to += length
