@@ -38,7 +38,7 @@ from salescope.llm.wordcodes import mix, packed, unpacked, word_codes
 #: The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Words gathered in a task before their n-grams are sent on, and tokens traversed together.
-FLUSH_WORDS, WALK_TOKENS = 1_000_000, 250_000
+FLUSH_WORDS, WALK_TOKENS = 500_000, 250_000
 
 _ODD = np.uint64(1)
 _COUNTS = "shard long, block long, codes binary, counts binary"
@@ -210,7 +210,7 @@ def _score_block(texts: pa.Table, told: pa.Table, n: int, v: int, strength: floa
     return pa.table([ids, pa.array(held), lengths, known, base, score], schema=_SCHEMA)
 
 
-def score_documents(docs: DataFrame, held_out, order: int = 3, strength: float = 8.0, block_docs: int = 4096) -> DataFrame:
+def score_documents(docs: DataFrame, held_out, order: int = 3, strength: float = 8.0, block_docs: int = 2048) -> DataFrame:
     """Score every document's whole text; learn from those for which ``held_out`` is false.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored. ``order`` is the number
@@ -226,7 +226,7 @@ def score_documents(docs: DataFrame, held_out, order: int = 3, strength: float =
         F.col("text").cast("binary").alias("text"),
         F.coalesce(F.floor(F.col("doc_id") / block_docs), F.lit(-1)).cast("long").alias("block"),
     )
-    shards = max(8, math.ceil(docs.count() / 1024))
+    shards = max(8, math.ceil(docs.count() / 512))
     counted = rows.select("block", "held_out", "text").mapInArrow(lambda it: _block_counts(it, shards, order), _COUNTS)
     answers = stored(counted.groupBy("shard").applyInArrow(_shard_totals, "block long, shard long, added binary"), "lm_counts")
     sizes = answers.where("block is null").select("added").mapInArrow(_sum_pairs, "n long, v long")
