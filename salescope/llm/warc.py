@@ -83,7 +83,7 @@ def parse_record(data: bytes) -> tuple:
     fields = _named(lines)
     name, kind, size = (fields.get(f) for f in ("warc-record-id", "warc-type", "content-length"))
     if not re.fullmatch(r"WARC/1\.\d+", version) or not gap or not kind or not re.fullmatch(r"\d+", size or ""):
-        raise ValueError(f"not a WARC/1 record with a type and a length: {name}")
+        raise ValueError(f"not a whole WARC/1 record with a type and a length: {name}")
     if len(rest) != int(size) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise ValueError(f"record is not as long as its header says: {name}")
     payload, http = rest[:-4], {}
