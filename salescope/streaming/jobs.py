@@ -28,6 +28,16 @@ from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import lines_as_feed
 from salescope.sources.logtable import BATCH, append_batch, distinct_batches, latest_rows, log_exists, read_log
+from salescope.workspace import settings
+
+#: Duplicate removal over a whole stream remembers every sale, more than fits in memory, so it
+#: keeps them in RocksDB on the executors' disks. A checkpoint stays with the store it began with.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 SALE_FEED_SCHEMA = T.StructType(
     [
@@ -98,7 +108,8 @@ def ingest_stream(
         clean = clean_sales_stream(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
     writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    query = writer.start(table_dir)
+    with settings(spark, STATE_ON_DISK):
+        query = writer.start(table_dir)
     return _run(query) if until_caught_up else query
 
 
@@ -200,7 +211,8 @@ def maintain_report_stream(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    with settings(spark, STATE_ON_DISK):
+        query = writer.start()
     return _run(query) if until_caught_up else query
 
 

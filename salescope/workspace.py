@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared folder and read it back.
 
@@ -47,10 +62,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     are removed at its end instead of filling the executors' disks until the job ends.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
-    before = spark.conf.get(REMOVE_SHUFFLES)
-    spark.conf.set(REMOVE_SHUFFLES, "true")
-    try:
+    with settings(spark, {REMOVE_SHUFFLES: "true"}):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
