@@ -17,7 +17,9 @@ BATCH = "batch_id"
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the log at ``path`` as batch ``batch_id``."""
+    """Append ``df`` to the log at ``path`` as batch ``batch_id``. Rows of one partition are
+    brought together first, so that not every task writes a file into every partition."""
+    df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

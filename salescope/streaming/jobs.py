@@ -121,6 +121,17 @@ def _touched(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def _adaptive(apply):
+    """``apply`` with adaptive execution. A stream with state runs without it, as its number of
+    partitions is fixed; what is made of a micro-batch is not bound to that."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(batch, batch_id)
+
+    return run
+
+
 def selling_days_batch_writer(spark: SparkSession, distributors: DataFrame, state_dir: str):
     """``foreachBatch`` function keeping the selling-days report current."""
     daily_log = f"{state_dir}/daily_totals"
@@ -206,7 +217,7 @@ def maintain_report_stream(
     writers = {"selling_days": selling_days_batch_writer, "top_sellers_annual": top_sellers_annual_batch_writer}
     clean = clean_sales_stream(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
     writer = (
-        clean.writeStream.foreachBatch(writers[report](spark, distributors, state_dir))
+        clean.writeStream.foreachBatch(_adaptive(writers[report](spark, distributors, state_dir)))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

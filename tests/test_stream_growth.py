@@ -5,9 +5,19 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from salescope.sources.logtable import append_batch
 from salescope.streaming import jobs
 
 
+def test_a_batch_writes_few_files_into_each_partition(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 8).select("id", (F.col("id") % 5).alias("year"))
+    append_batch(rows, str(tmp_path / "log"), 0, partition_by=["year"])
+    assert len(list((tmp_path / "log").rglob("part-*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 800
+
+
 def test_seen_sales_are_kept_on_disk_and_settings_restored(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before, landing = spark.conf.get(provider), str(tmp_path / "landing")
