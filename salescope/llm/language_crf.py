@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -97,9 +98,9 @@ def fit(texts: list[tuple[str, str]], length: int = 48, rounds: int = 6, rate: f
     if not languages:
         return None
     k, rng = len(languages), np.random.default_rng(seed)
-    rows, labels = [], []
+    rows, labels, once = [], [], cache(features)  # a word's features are held once, however often it occurs
     for text, lang in texts:
-        found = [f for f in (features(w) for w in text.lower().split()) if f[0] < BUCKETS]
+        found = [f for f in map(once, text.lower().split()) if f[0] < BUCKETS]
         cuts = np.cumsum(rng.integers(6, 40, len(found) // 6 + 1))
         for run in np.split(np.arange(len(found)), cuts[cuts < len(found)]):
             rows.append([found[i] for i in run])
@@ -154,23 +155,33 @@ def _runs(labels: np.ndarray, letters: np.ndarray, languages: list[str]) -> list
     return [{"start": int(a), "words": int(b - a), "lang": languages[labels[t]]} for a, b, t in zip(starts, [*starts[1:], len(labels)], turns)]
 
 
+def _groups(texts: list[str | None]) -> Iterator[list[tuple[int, list[str]]]]:
+    """(position, words) of the texts with words, in groups of similar length, longest first. Only
+    one group's texts are split at a time, as words take many times the memory of their text."""
+    group, size = [], 0
+    for i in sorted((i for i, t in enumerate(texts) if t), key=lambda i: -len(texts[i])):
+        words = texts[i].lower().split()
+        if group and size + len(words) > GROUP_WORDS:
+            yield sorted(group, key=lambda x: -len(x[1]))
+            group, size = [], 0
+        if words:
+            group.append((i, words))
+            size += len(words)
+    if group:
+        yield sorted(group, key=lambda x: -len(x[1]))
+
+
 def label_texts(texts: list[str | None], model: Crf, runs: bool = False) -> Iterator[tuple[int, np.ndarray, list[dict] | None]]:
     """(position, mean language probabilities, runs of languages if asked for) of each text with
     letters."""
-    split = [(i, t.lower().split()) for i, t in enumerate(texts) if t]
-    split = sorted((x for x in split if x[1]), key=lambda x: -len(x[1]))
-    known, at = _Numbers(), 0
+    known = _Numbers()
     evidence, lettered = np.empty((0, len(model.languages)), np.float32), np.empty(0, bool)
     weights = model.weights.astype(np.float32)
-    while at < len(split):
-        size, end = 0, at
-        while end < len(split) and (end == at or size + len(split[end][1]) <= GROUP_WORDS):
-            size += len(split[end][1])
-            end += 1
+    for group in _groups(texts):
         if len(known) > KNOWN_WORDS:
             known, evidence, lettered = _Numbers(), evidence[:0], lettered[:0]
-        number = np.fromiter((known[w] for _, words in split[at:end] for w in words), np.int32, size)
-        lengths = np.array([len(words) for _, words in split[at:end]])
+        number = np.fromiter((known[w] for _, words in group for w in words), np.int32)
+        lengths = np.array([len(words) for _, words in group])
         if new := known.features:
             fresh = Features(new)
             evidence = np.concatenate([evidence, np.add.reduceat(weights[fresh.rows], fresh.starts)])
@@ -181,11 +192,10 @@ def label_texts(texts: list[str | None], model: Crf, runs: bool = False) -> Iter
         total = np.add.reduceat(chances * letters[:, None], starts, dtype=np.float64)
         count = np.add.reduceat(letters.astype(np.int64), starts)
         labels = chances.argmax(axis=1) if runs else None
-        for (i, words), t, n, start in zip(split[at:end], total, count, starts):
+        for (i, words), t, n, start in zip(group, total, count, starts):
             if n:
                 part = slice(start, start + len(words))
                 yield i, t / n, _runs(labels[part], letters[part], model.languages) if runs else None
-        at = end
 
 
 def train(docs: DataFrame, sample_docs: int = 250) -> Crf | None:
