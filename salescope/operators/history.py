@@ -24,6 +24,16 @@ def dated_sales(feed: DataFrame) -> DataFrame:
     return kept_sales_rows(feed).groupBy(*SALES_FIELDS).agg(F.min("received_at").alias(VALID_FROM))
 
 
+def newly_dated_sales(feed: DataFrame, known: DataFrame) -> DataFrame:
+    """``dated_sales`` of delivered rows without the sales in ``known``, which are dated too.
+
+    Both are grouped together, so duplicates and known sales go in one shuffle without sorting."""
+    rows = kept_sales_rows(feed).select(*SALES_FIELDS, F.col("received_at").alias(VALID_FROM), F.lit(False).alias("known"))
+    both = rows.unionByName(known.select(*SALES_FIELDS, VALID_FROM, F.lit(True).alias("known")))
+    sales = both.groupBy(*SALES_FIELDS).agg(F.min(VALID_FROM).alias(VALID_FROM), F.max("known").alias("known"))
+    return sales.where("not known").drop("known")
+
+
 def as_of(dated: DataFrame, instant: Column) -> DataFrame:
     """The clean sales as they stood at ``instant``."""
     return dated.where(F.col(VALID_FROM) <= instant).select(*SALES_FIELDS)

@@ -8,7 +8,7 @@ sees the few cut points.
 
 For each batch, in order:
 
-1. the batch is cleaned, and only tuples not yet stored are kept (an anti-join against
+1. the batch is cleaned, and only tuples not yet stored are kept (one grouping together with
    the stored rows of the months the batch touches, read with partition pruning);
 2. those rows are appended to the sales table, partitioned by sale month;
 3. the maintained reports append their changes: daily net totals and the selling-days
@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 
 from salescope.functions.calendar import month_label
 from salescope.operators import activity, history
+from salescope.operators.cleaning import kept_sales_rows
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import clean_tables
 from salescope.schemas import SALES_FIELDS, SALES_SCHEMA, SELLING_DAYS_COLUMNS
@@ -178,16 +179,14 @@ class IncrementalStore:
     def _apply_batch(self, rows: DataFrame, upper) -> None:
         batch, generation = self.last_applied()[1] + 1, self.generation()
         commit = f"{batch:08d}-{uuid.uuid4().hex[:12]}"
-        incoming = history.dated_sales(rows).withColumn("sale_month", _month_key("sale_date")).persist()
-        months = [r[0] for r in incoming.select("sale_month").distinct().collect()]
+        months = [r[0] for r in kept_sales_rows(rows).select(_month_key("sale_date")).distinct().collect()]
         stored = self._committed("sales")
         if stored is not None and months:
-            existing = stored.where(F.col("sale_month").isin(months)).select(*SALES_FIELDS)
-            cond = [incoming[c].eqNullSafe(existing[c]) for c in SALES_FIELDS]
-            added = incoming.join(existing, cond, "left_anti")
+            existing = stored.where(F.col("sale_month").isin(months)).select(*SALES_FIELDS, history.VALID_FROM)
+            added = history.newly_dated_sales(rows, existing)
         else:
-            added = incoming
-        added = added.withColumn(COMMIT, F.lit(commit)).persist()
+            added = history.dated_sales(rows)
+        added = added.withColumns({"sale_month": _month_key("sale_date"), COMMIT: F.lit(commit)}).persist()
         n_added = added.count()
         self._append(added, "sales", generation)
 
@@ -198,7 +197,6 @@ class IncrementalStore:
 
         self._commit(batch, upper, commit, n_added, generation)
         added.unpersist()
-        incoming.unpersist()
 
     def _append(self, rows: DataFrame, name: str, generation: int) -> None:
         """Append rows, by month if they have one, with few files a month."""

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.operators import activity
+from salescope.operators import activity, history
 from salescope.operators.cleaning import clean_sales
 from salescope.operators.enrich import name_sales
 from salescope.plans.incremental import GENERATION, IncrementalStore
@@ -60,3 +60,14 @@ def test_batches_are_compacted_and_every_delivery_can_be_read(spark, delivered,
         valid = history.where((F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))))
         assert rows(valid.drop("valid_from", "valid_to")) == rows(activity.selling_days(name_sales(then, distributors)))
     assert store.apply(feed) == 0
+
+
+def test_known_sales_are_left_out_without_a_join(spark):
+    # the second delivery repeats a sale without name and amount, and brings a new one twice
+    def feed(day: int, *customers: str):
+        rows = [("2024-03-01", "1", c, None, "2", None, "f", k, dt.datetime(2024, 3, day)) for k, c in enumerate(customers)]
+        return spark.createDataFrame(rows, SALE_FEED_SCHEMA)
+
+    new = history.newly_dated_sales(feed(3, "7", "8", "8"), history.dated_sales(feed(2, "7")))
+    assert [(r.customer_id, r.seller_name, r.valid_from.day) for r in new.collect()] == [(8, None, 3)]
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
