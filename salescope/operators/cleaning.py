@@ -62,6 +62,15 @@ def dedupe_kept_rows(kept: DataFrame) -> DataFrame:
     return deduplicate(kept.select(*SALES_FIELDS), SALES_FIELDS)
 
 
+def unseen_sales(kept: DataFrame, seen: DataFrame) -> DataFrame:
+    """The six sales fields of kept rows, one row per distinct tuple, without the tuples that
+    ``seen`` holds. Both are told apart in one grouping, so NULLs compare equal."""
+    both = kept.select(*SALES_FIELDS, F.lit(False).alias("_seen")).unionByName(
+        seen.select(*SALES_FIELDS, F.lit(True).alias("_seen"))
+    )
+    return both.groupBy(*SALES_FIELDS).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
+
+
 def clean_sales(feed: DataFrame) -> DataFrame:
     """Delivered sales text to the clean fact table: one row per distinct tuple."""
     return dedupe_kept_rows(kept_sales_rows(feed))

@@ -1,17 +1,19 @@
 """Structured Streaming versions of the ingest and of two maintained reports.
 
 Deliveries land as Parquet files in a landing folder and are read as a file stream in
-the order they landed. Cleaning is the batch ingest applied to the stream; duplicate
-removal is stateful and spans the whole stream, so a tuple is emitted once however late
-its copy lands (there is no watermark, so its state lives as long as the stream).
-
-* The ingests write to a Parquet file sink, whose commit log makes each micro-batch
-  appear exactly once, and restart from their checkpoint.
-* The maintained reports use ``foreachBatch``: every micro-batch appends its exact
-  partial sums to an append-only log (partitioned by month or year), recomputes only the
-  months or years it touched from that log, and appends the new report rows. Readers
-  take the latest rows per key. Replayed batches add identical rows that readers
-  collapse, so nothing is ever counted twice and no file is ever rewritten.
+the order they landed. Cleaning is the batch ingest applied to each micro-batch; duplicate
+removal spans the whole stream, so a tuple is added once however late its copy lands.
+
+* The sales seen so far are a stored table, and a micro-batch adds the tuples that the table
+  doesn't hold. Only the stored sales between the first and the last sale day of the micro-batch
+  are read for that. A micro-batch that is applied again after a stop finds what it had already
+  added, so nothing is lost or repeated.
+* The maintained reports append the exact partial sums of a micro-batch's new sales to an
+  append-only log (partitioned by month or year), recompute only the months or years it
+  touched from that log, and append the new report rows. Readers take the latest rows per
+  key. Replayed batches add identical rows that readers collapse, so nothing is ever counted
+  twice and no file is ever rewritten.
+* The watermarked totals are a second stream, over the table of clean sales.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 from salescope.functions.calendar import month_start
 from salescope.functions.money import exact_sum, rounded_total, sum_parts
 from salescope.operators import activity, rankings
-from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows
+from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows, unseen_sales
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import lines_as_feed
 from salescope.sources.logtable import BATCH, append_batch, distinct_batches, latest_rows, log_exists, read_log
+from salescope.schemas import SALES_FIELDS, SALES_SCHEMA
 from salescope.workspace import settings
 
-#: Duplicate removal over a whole stream remembers every sale, more than fits in memory, so it
-#: keeps them in RocksDB on the executors' disks. A checkpoint stays with the store it began with.
+#: Streams keep their state in RocksDB on the executors' disks, as it may not fit in memory. A
+#: checkpoint stays with the store it began with.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -71,14 +74,19 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, ma
     return reader.parquet(landing_dir)
 
 
-def clean_sales_stream(feed: DataFrame) -> DataFrame:
-    """Delivered sales rows to clean sales, deduplicated over the whole stream."""
-    return dedupe_kept_rows(kept_sales_rows(feed))
+def _create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty table at ``path`` if there is none, so that it can be read from the start."""
+    if not log_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
-def clean_sales_stream_from_lines(lines: DataFrame) -> DataFrame:
-    """Raw file lines to clean sales, deduplicated over the whole stream."""
-    return clean_sales_stream(lines_as_feed(lines))
+def _add_unseen(batch: DataFrame, table: DataFrame, append) -> None:
+    """Give ``append`` the sales of a micro-batch that ``table`` doesn't hold yet. The parsed rows
+    are kept meanwhile, so that they are parsed once."""
+    kept = batch.select(*SALES_FIELDS).persist()
+    first, last = kept.agg(F.min("sale_date"), F.max("sale_date")).first()
+    append(unseen_sales(kept, table.where(F.col("sale_date").between(F.lit(first), F.lit(last)))))
+    kept.unpersist()
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -88,6 +96,20 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _start(stream: DataFrame, apply, checkpoint_dir: str, until_caught_up: bool) -> StreamingQuery:
+    """Give each micro-batch to ``apply``, with adaptive execution."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
+    with settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.start()
+    return _run(query) if until_caught_up else query
+
+
 def ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -100,17 +122,17 @@ def ingest_stream(
     """Append clean sales to a Parquet table as deliveries land.
 
     With ``until_caught_up`` the query processes what has landed and stops (a scheduled
-    run); otherwise it keeps running every few seconds. Either way it resumes from
-    ``checkpoint_dir``, with its offsets and duplicate-removal state."""
-    if lines:
-        clean = clean_sales_stream_from_lines(read_landing(spark, landing_dir, FEED_LINES_SCHEMA, max_files_per_trigger))
-    else:
-        clean = clean_sales_stream(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    with settings(spark, STATE_ON_DISK):
-        query = writer.start(table_dir)
-    return _run(query) if until_caught_up else query
+    run); otherwise it keeps running every few seconds. Either way it resumes from the
+    offsets in ``checkpoint_dir`` and the sales in the table, which only this job may change."""
+    landed = read_landing(spark, landing_dir, FEED_LINES_SCHEMA if lines else SALE_FEED_SCHEMA, max_files_per_trigger)
+    kept = kept_sales_rows(lines_as_feed(landed) if lines else landed)
+    _create_table(spark, table_dir, SALES_SCHEMA)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table = spark.read.schema(SALES_SCHEMA).parquet(table_dir)
+        _add_unseen(batch, table, lambda new: new.write.mode("append").parquet(table_dir))
+
+    return _start(kept, apply, checkpoint_dir, until_caught_up)
 
 
 # ---------------------------------------------------------------- maintained reports
@@ -121,17 +143,6 @@ def _touched(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def _adaptive(apply):
-    """``apply`` with adaptive execution. A stream with state runs without it, as its number of
-    partitions is fixed; what is made of a micro-batch is not bound to that."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(batch, batch_id)
-
-    return run
-
-
 def selling_days_batch_writer(spark: SparkSession, distributors: DataFrame, state_dir: str):
     """``foreachBatch`` function keeping the selling-days report current."""
     daily_log = f"{state_dir}/daily_totals"
@@ -215,31 +226,20 @@ def maintain_report_stream(
     """Keep ``report`` ('selling_days' or 'top_sellers_annual') current from the landing
     stream; the distributor table is fixed for the life of the query."""
     writers = {"selling_days": selling_days_batch_writer, "top_sellers_annual": top_sellers_annual_batch_writer}
-    clean = clean_sales_stream(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
-    writer = (
-        clean.writeStream.foreachBatch(_adaptive(writers[report](spark, distributors, state_dir)))
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")
-    with settings(spark, STATE_ON_DISK):
-        query = writer.start()
-    return _run(query) if until_caught_up else query
+    clean = dedupe_kept_rows(kept_sales_rows(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger)))
+    return _start(clean, writers[report](spark, distributors, state_dir), checkpoint_dir, until_caught_up)
 
 
 # ---------------------------------------------------------------- watermarked daily totals
 
 
-def daily_totals_watermarked(feed: DataFrame, distributors: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """Daily net totals per distributor name, each day closed once the watermark (the
-    latest sale day seen minus ``lateness``) passes its end; rows for a closed day are
-    dropped. Duplicate removal and the daily aggregate both keep state only for open
-    days, so the state stays bounded however long the stream runs."""
-    kept = kept_sales_rows(feed).withColumn("sale_time", F.col("sale_date").cast("timestamp"))
-    watermarked = kept.withWatermark("sale_time", lateness)
-    unique = watermarked.dropDuplicates(["sale_date", "distributor_id", "customer_id", "seller_name", "quantity", "amount", "sale_time"])
-    named = name_sales(unique, distributors)
-    totals = named.groupBy("sale_time", "distributor_name").agg(
+def daily_totals_watermarked(sales: DataFrame, distributors: DataFrame, lateness: str = "10 days") -> DataFrame:
+    """Daily net totals per distributor name from a stream of clean sales, each day closed once
+    the watermark (the latest sale day seen minus ``lateness``) passes its end; rows for a closed
+    day are dropped. Only the totals of open days are kept as state, so it stays bounded however
+    long the stream runs."""
+    watermarked = sales.withColumn("sale_time", F.col("sale_date").cast("timestamp")).withWatermark("sale_time", lateness)
+    totals = name_sales(watermarked, distributors).groupBy("sale_time", "distributor_name").agg(
         exact_sum("quantity").alias("net_quantity"), exact_sum("amount").alias("net_amount")
     )
     return totals.select(
@@ -259,23 +259,28 @@ def watermarked_totals_stream(
     lateness: str = "10 days",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed day's totals to a Parquet table, once, as the watermark moves."""
-    feed = read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger)
-    totals = daily_totals_watermarked(feed, distributors, lateness)
-    query = (
-        totals.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
+    """Append each closed day's totals to a Parquet table, once, as the watermark moves.
+
+    What has landed is first added to a table of clean sales in ``checkpoint_dir``, and the totals
+    follow that table. Their state has a partition for each core, as every partition is saved
+    with every micro-batch, however few days it holds."""
+    sales_dir = f"{checkpoint_dir}/sales"
+    ingest_stream(spark, landing_dir, sales_dir, f"{checkpoint_dir}/ingest", max_files_per_trigger=max_files_per_trigger)
+    sales = read_landing(spark, sales_dir, SALES_SCHEMA, max_files_per_trigger)
+    writer = (
+        daily_totals_watermarked(sales, distributors, lateness)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint_dir}/totals")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(table_dir)
     )
+    with settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        query = writer.start(table_dir)
     return _run(query)
 
 
 __all__ = [
     "BATCH",
-    "clean_sales_stream",
-    "clean_sales_stream_from_lines",
     "daily_totals_watermarked",
     "ingest_stream",
     "log_exists",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salescope.sources.logtable import append_batch
 from salescope.streaming import jobs
+from salescope.workspace import settings
 
 
 def test_a_batch_writes_few_files_into_each_partition(spark, tmp_path):
@@ -28,3 +29,16 @@ def test_seen_sales_are_kept_on_disk_and_settings_restored(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "sales")).collect()] == [(dt.date(2024, 3, 1), 1, 7, "Ana", 2.0, 5.5)]
     assert "RocksDB" in next(Path(tmp_path / "log" / "offsets").glob("0")).read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_totals_save_few_partitions_and_count_copies_once(spark, tmp_path):
+    landing, days = str(tmp_path / "landing"), [("2024-03-01", "5.5"), ("2024-03-01", "5.5"), ("2024-05-01", "1")]
+    names = spark.createDataFrame([(1, "Norte")], "distributor_id int, distributor_name string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        for day, amount in days:  # the second delivery repeats the first
+            row = (day, "1", "7", "Ana", "2", amount, "f", 2, dt.datetime(2024, 5, 2))
+            spark.createDataFrame([row], jobs.SALE_FEED_SCHEMA).write.mode("append").parquet(landing)
+            jobs.watermarked_totals_stream(spark, landing, names, str(tmp_path / "totals"), str(tmp_path / "log"))
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "totals")).collect()] == [("Norte", dt.date(2024, 3, 1), 2.0, 5.5)]
+    saved = [d for d in (tmp_path / "log").rglob("state/*/*") if d.name.isdigit()]
+    assert 0 < len(saved) <= spark.sparkContext.defaultParallelism
