@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salescope.functions.calendar import month_start
 from salescope.functions.money import exact_sum, rounded_total, sum_parts
 from salescope.operators import activity, rankings
-from salescope.operators.cleaning import dedupe_kept_rows, kept_sales_rows, unseen_sales
+from salescope.operators.cleaning import kept_sales_rows, unseen_sales
 from salescope.operators.enrich import name_sales
 from salescope.plans.tables import lines_as_feed
 from salescope.sources.logtable import BATCH, append_batch, distinct_batches, latest_rows, log_exists, read_log
@@ -226,8 +226,17 @@ def maintain_report_stream(
     """Keep ``report`` ('selling_days' or 'top_sellers_annual') current from the landing
     stream; the distributor table is fixed for the life of the query."""
     writers = {"selling_days": selling_days_batch_writer, "top_sellers_annual": top_sellers_annual_batch_writer}
-    clean = dedupe_kept_rows(kept_sales_rows(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger)))
-    return _start(clean, writers[report](spark, distributors, state_dir), checkpoint_dir, until_caught_up)
+    update = writers[report](spark, distributors, state_dir)
+    kept = kept_sales_rows(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
+    sales_log, schema = f"{state_dir}/sales", T.StructType([*SALES_SCHEMA, T.StructField(BATCH, T.LongType())])
+    _create_table(spark, sales_log, schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table = spark.read.schema(schema).parquet(sales_log)
+        _add_unseen(batch, table, lambda new: append_batch(new, sales_log, batch_id))
+        update(spark.read.schema(schema).parquet(sales_log).where(F.col(BATCH) == batch_id).drop(BATCH), batch_id)
+
+    return _start(kept, apply, checkpoint_dir, until_caught_up)
 
 
 # ---------------------------------------------------------------- watermarked daily totals

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from salescope.schemas import SALES_SCHEMA
 from salescope.sources.logtable import append_batch
 from salescope.streaming import jobs
 from salescope.workspace import settings
@@ -42,3 +43,16 @@ def test_totals_save_few_partitions_and_count_copies_once(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "totals")).collect()] == [("Norte", dt.date(2024, 3, 1), 2.0, 5.5)]
     saved = [d for d in (tmp_path / "log").rglob("state/*/*") if d.name.isdigit()]
     assert 0 < len(saved) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_report_counts_sales_stored_just_before_a_stop(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    names = spark.createDataFrame([(1, "Norte")], "distributor_id int, distributor_name string")
+    stored = spark.createDataFrame([(dt.date(2024, 3, 1), 1, 7, "Ana", 2.0, 5.5)], SALES_SCHEMA)
+    append_batch(stored, f"{state}/sales", 0)  # the first micro-batch stopped before its report
+    for day in ("2024-03-01", "2024-03-02"):
+        row = (day, "1", "7", "Ana", "2", "5.5", "f", 2, dt.datetime(2024, 3, 2))
+        spark.createDataFrame([row], jobs.SALE_FEED_SCHEMA).write.mode("append").parquet(landing)
+    jobs.maintain_report_stream(spark, landing, names, state, str(tmp_path / "log"), "top_sellers_annual")
+    assert [tuple(r) for r in jobs.read_top_sellers_state(spark, state).collect()] == [("Norte", 2024, "Ana", 11.0, 1)]
+    assert not (tmp_path / "log" / "state").exists()
