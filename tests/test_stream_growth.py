@@ -45,6 +45,16 @@ def test_totals_save_few_partitions_and_count_copies_once(spark, tmp_path):
     assert 0 < len(saved) <= spark.sparkContext.defaultParallelism
 
 
+def test_lines_read_again_from_the_start_add_nothing(spark, tmp_path):
+    landing, sales = str(tmp_path / "landing"), str(tmp_path / "sales")
+    lines = [("f", k, f"2024-03-0{k};1;7;Ana;2;5.5", dt.datetime(2024, 3, 9)) for k in (2, 3, 4)]
+    spark.createDataFrame(lines, jobs.FEED_LINES_SCHEMA).write.parquet(landing)
+    for log in ("log", "new-log"):
+        jobs.ingest_stream(spark, landing, sales, str(tmp_path / log), lines=True)
+        assert not (tmp_path / log / "state").exists()
+    assert sorted(r.sale_date.day for r in spark.read.parquet(sales).collect()) == [2, 3, 4]
+
+
 def test_a_report_counts_sales_stored_just_before_a_stop(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     names = spark.createDataFrame([(1, "Norte")], "distributor_id int, distributor_name string")
