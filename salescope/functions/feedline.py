@@ -24,8 +24,14 @@ def strip_line_end(line) -> Column:
 
 
 def split_feed_line(line) -> Column:
-    """Array of the line's fields with quotes removed; an empty line gives an empty array."""
-    raw = F.regexp_extract_all(as_column(line), F.lit(FIELD_PATTERN), F.lit(1))
+    """Array of the line's fields with quotes removed; an empty line gives one empty field."""
+    line = as_column(line)
+    # most lines have no quotes, and a plain split takes a fraction of the time
+    return F.when(line.contains('"'), _split_quoted(line)).otherwise(F.split(line, ";", -1))
+
+
+def _split_quoted(line: Column) -> Column:
+    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
     # an open quote runs to the end, so a ';' there doesn't begin another field
     open_end = F.get(raw, F.size(raw) - 2).rlike(r'\A"[^"]*;\z')
     return F.transform(

@@ -34,13 +34,16 @@ def named_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines of raw files split into fields: header lines (line 1 of each file) and
-    lines empty after removing the carriage return are skipped."""
+    lines empty after removing the carriage return are skipped.
+
+    Exploding an array of one splits each line once; else it would be split anew wherever one of
+    its fields is used."""
     text = strip_line_end("line")
     return (
         lines.where(F.col("line_no") != 1)
         .select("file_name", "line_no", "received_at", text.alias("line"))
         .where(F.col("line") != "")
-        .select("file_name", "line_no", "received_at", split_feed_line("line").alias("fields"))
+        .select("file_name", "line_no", "received_at", F.explode(F.array(split_feed_line("line"))).alias("fields"))
         .withColumn("field_count", F.size("fields"))
     )
 

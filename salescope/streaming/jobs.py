@@ -74,6 +74,13 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType, ma
     return reader.parquet(landing_dir)
 
 
+def _kept_rows(landed: DataFrame) -> DataFrame:
+    """The landed sales rows or lines that the ingest keeps, parsed by all cores, however few or uneven
+    the landed files are."""
+    dealt = landed.repartition(2 * landed.sparkSession.sparkContext.defaultParallelism)
+    return kept_sales_rows(lines_as_feed(dealt) if "line" in landed.columns else dealt)
+
+
 def _create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """An empty table at ``path`` if there is none, so that it can be read from the start."""
     if not log_exists(spark, path):
@@ -125,7 +132,7 @@ def ingest_stream(
     run); otherwise it keeps running every few seconds. Either way it resumes from the
     offsets in ``checkpoint_dir`` and the sales in the table, which only this job may change."""
     landed = read_landing(spark, landing_dir, FEED_LINES_SCHEMA if lines else SALE_FEED_SCHEMA, max_files_per_trigger)
-    kept = kept_sales_rows(lines_as_feed(landed) if lines else landed)
+    kept = _kept_rows(landed)
     _create_table(spark, table_dir, SALES_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -227,7 +234,7 @@ def maintain_report_stream(
     stream; the distributor table is fixed for the life of the query."""
     writers = {"selling_days": selling_days_batch_writer, "top_sellers_annual": top_sellers_annual_batch_writer}
     update = writers[report](spark, distributors, state_dir)
-    kept = kept_sales_rows(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
+    kept = _kept_rows(read_landing(spark, landing_dir, SALE_FEED_SCHEMA, max_files_per_trigger))
     sales_log, schema = f"{state_dir}/sales", T.StructType([*SALES_SCHEMA, T.StructField(BATCH, T.LongType())])
     _create_table(spark, sales_log, schema)
 

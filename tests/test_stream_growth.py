@@ -66,3 +66,12 @@ def test_a_report_counts_sales_stored_just_before_a_stop(spark, tmp_path):
     jobs.maintain_report_stream(spark, landing, names, state, str(tmp_path / "log"), "top_sellers_annual")
     assert [tuple(r) for r in jobs.read_top_sellers_state(spark, state).collect()] == [("Norte", 2024, "Ana", 11.0, 1)]
     assert not (tmp_path / "log" / "state").exists()
+
+
+def test_lines_are_split_once_and_parsed_by_all_cores(spark):
+    lines = [("f", k, f'2024-03-01;1;{k};"Ana; B";2;5.5' if k % 2 else f"2024-03-01;1;{k};Ana;2;5.5\r", None) for k in range(2, 202)]
+    kept = jobs._kept_rows(spark.createDataFrame(lines, jobs.FEED_LINES_SCHEMA).coalesce(1))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    parts = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in parts) == 200
+    assert {r.seller_name for r in kept.collect()} == {"Ana", "Ana; B"}
