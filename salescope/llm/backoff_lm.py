@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.workspace import stored
-from salescope.llm.wordcodes import mix, packed, unpacked, word_codes
+from salescope.llm.wordcodes import byte_planes, from_planes, mix, packed, unpacked, word_codes
 
 #: The token after a text's last word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -57,13 +57,8 @@ def _ngrams(text: bytes | None, order: int) -> list[np.ndarray]:
     return found
 
 
-def _bytes_apart(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, first their highest bytes: small ones are mostly zeros, which compress."""
-    return np.ascontiguousarray(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
 def _numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.int64)
+    return from_planes(data).astype(np.int64)
 
 
 def _tally(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,14 +95,15 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) ->
                     "shard": pa.array([s for s, _, _ in rows], pa.int64()),
                     "block": pa.array([block] * len(rows), pa.int64()),
                     "codes": pa.array([packed(codes[a:b]) for _, a, b in rows], pa.binary()),
-                    "counts": pa.array([_bytes_apart(counts[a:b]) for _, a, b in rows], pa.binary()),
+                    "counts": pa.array([byte_planes(counts[a:b]) for _, a, b in rows], pa.binary()),
                 }
             )
         held.clear()
+        pa.default_memory_pool().release_unused()
 
     for batch in batches:
-        for block, held_out, text in zip(*(batch[c].to_pylist() for c in ("block", "held_out", "text"))):
-            grams = _ngrams(text, order)
+        for block, held_out, text in zip(batch["block"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
+            grams = _ngrams(text.as_py(), order)
             held[block].append((np.concatenate(grams), not held_out))
             size += len(grams[0])
             if size >= FLUSH_WORDS:
@@ -119,6 +115,7 @@ def _block_counts(batches: Iterator[pa.RecordBatch], shards: int, order: int) ->
 def _shard_totals(table: pa.Table) -> pa.Table:
     """What other blocks add to the count of each of a block's n-grams in this shard, in order
     of their codes, and a row without a block for the shard's tokens and distinct tokens."""
+    pa.default_memory_pool().release_unused()  # what the last shard took
     codes = [unpacked(x.as_py()) for x in table["codes"]]
     counts = [_numbers(x.as_py()) for x in table["counts"]]
     known, where = np.unique(np.concatenate(codes), return_inverse=True)
@@ -129,14 +126,14 @@ def _shard_totals(table: pa.Table) -> pa.Table:
         parts[block].append(k)
     ends = np.cumsum([len(c) for c in codes])
     shard = table["shard"][0].as_py()
-    out = {"block": [None], "shard": [shard], "added": [_bytes_apart(np.array([single.sum(), (single > 0).sum()], np.int64))]}
+    out = {"block": [None], "shard": [shard], "added": [byte_planes(np.array([single.sum(), (single > 0).sum()], np.int64))]}
     for block, rows in parts.items():
         places = np.concatenate([where[ends[k] - len(codes[k]) : ends[k]] for k in rows])
         mine, at = np.unique(places, return_inverse=True)
         own = np.bincount(at, np.concatenate([counts[k] for k in rows]), len(mine)).astype(np.int64)
         out["block"].append(block)
         out["shard"].append(shard)
-        out["added"].append(_bytes_apart(totals[mine] - own))
+        out["added"].append(byte_planes(totals[mine] - own))
     return pa.table(out, schema=pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("added", pa.binary())]))
 
 
@@ -174,6 +171,7 @@ def traverse(counts: np.ndarray, lengths: np.ndarray, n: int, v: int, strength:
 def _score_block(texts: pa.Table, told: pa.Table, n: int, v: int, strength: float, order: int) -> pa.Table:
     if not texts.num_rows:
         return _SCHEMA.empty_table()
+    pa.default_memory_pool().release_unused()  # what the last block took
     found, lengths = [], []
     for text in texts["text"]:
         by_size = _ngrams(text.as_py(), order)

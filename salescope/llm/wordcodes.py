@@ -84,14 +84,29 @@ def shingle_codes(words: np.ndarray, size: int = 5) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def byte_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers that aren't negative, first their highest bytes. Bytes that are zero in all of them are left
+    out; the first byte says how many are kept. So a number takes little memory in Spark, too."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T
+    return bytes([width]) + planes.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    """The numbers of ``byte_planes``, as unsigned integers."""
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, 8 - data[0] :] = planes.T
+    return numbers.view(">u8").ravel().astype(np.uint64)
+
+
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as the bytes of their differences, highest bytes first and together.
-    Sorted or small numbers then start with long runs of zeros, which Spark compresses."""
-    steps = np.diff(numbers.view(np.uint64), prepend=np.uint64(0))
-    return np.ascontiguousarray(steps.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Sorted 64-bit numbers, at least one, as the first one and the bytes of their differences."""
+    numbers = numbers.view(np.uint64)
+    return numbers[:1].astype(">u8").tobytes() + byte_planes(np.diff(numbers))
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers of ``packed``, as unsigned integers."""
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+    first = np.frombuffer(data, ">u8", 1).astype(np.uint64)
+    return np.cumsum(np.concatenate([first, from_planes(data[8:])]), dtype=np.uint64)

@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm.backoff_lm import score_documents
+from salescope.llm.wordcodes import byte_planes, from_planes, packed, unpacked
 
 
 class Plain:
@@ -68,3 +70,14 @@ def test_no_rows_and_no_training_text(spark):
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_documents(one, F.lit(True)).first()
     assert (row.n_known, row.train_tokens) == (0, 0) and row.score == pytest.approx(0.0)
+
+
+def test_numbers_take_few_bytes():
+    counts = np.array([0, 3, 1, 255], np.int64)
+    assert len(byte_planes(counts)) == 5
+    codes = np.sort(np.random.default_rng(5).integers(2**63, 2**63 + 2**40, 1000, dtype=np.uint64))
+    assert len(packed(codes)) < 6 * len(codes)
+    for numbers in (codes, codes[:1], np.array([0, 2**64 - 1], np.uint64)):
+        assert (unpacked(packed(numbers)) == numbers).all()
+    for numbers in (counts, counts[:0], np.array([2**62, 7])):
+        assert (from_planes(byte_planes(numbers)) == numbers).all()
