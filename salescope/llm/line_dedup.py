@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from salescope.llm.link_trust import LOWER, UPPER
 from salescope.workspace import stored
 
-SPACES = r"[\x20\x09-\x0D]+"
+#: White space that separates words as a space does.
+OTHER_SPACES = r"[\x09-\x0D]"
 #: First tokens that a line must share with others to be compared with them. Each one more
 #: lengthens the list of first tokens by one and leaves fewer lines.
 FIRST_SHARED = 4
@@ -33,15 +34,18 @@ def shingles(line: Column, size: int = 5) -> Column:
     """The sorted distinct codes of a line's runs of ``size`` words; empty without words."""
     # lower() is much faster than translate(), and the same for a line of ASCII characters
     lowered = F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
-    words = F.array_remove(F.split(lowered, SPACES), "")
+    # so is a split at single spaces than one at a pattern
+    spaced = F.when(line.rlike(OTHER_SPACES), F.regexp_replace(lowered, OTHER_SPACES, " ")).otherwise(lowered)
+    words = F.array_remove(F.split(spaced, " "), "")
 
-    def runs(hashed: Column) -> Column:
+    def runs(words: Column) -> Column:
         # past the end there are nulls, which a hash skips: a short line gets one code
-        codes = F.transform(hashed, lambda word, at: F.xxhash64(word, *[F.get(hashed, at + k) for k in range(1, size)]))
-        return F.sort_array(F.array_distinct(F.slice(codes, F.lit(1), F.greatest(F.size(hashed) - size + 1, F.lit(1)))))
+        return F.transform(words, lambda word, at: F.xxhash64(word, *[F.get(words, at + k) for k in range(1, size)]))
 
-    # an array of one binds the hashed words to a name, so they are computed once a line
-    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs)[0]
+    # an array of one binds the words to a name, so they are split once a line
+    codes = F.transform(F.array(words), lambda words: F.slice(runs(words), F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))))[0]
+    # outside of the functions above, these two run as compiled code
+    return F.sort_array(F.array_distinct(codes))
 
 
 def _with_codes(lines: DataFrame, size: int) -> DataFrame:

@@ -97,6 +97,13 @@ def test_repeated_lines(docs):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_lines_that_differ_in_white_space_and_case(spark):
+    spaced = " one\ttwo\x0b\x0cTHREE  four\r \tfive six\r"
+    rows = [(1, "one two three four five six\nélan vital"), (2, f"{spaced}\nÉlan vital"), (3, "one\xa0two three four five six\nélan  VITAL")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "Élan vital", 3: "one\xa0two three four five six"}
+
+
 def test_repeated_spans(spark, docs, scratch):
     seen: set[bytes] = set()
     expected, parts = {}, {}
